@@ -91,3 +91,25 @@ def model_folder(spark: SparkSession, name: str, key: str) -> str | None:
 
 def new_model_folder(spark: SparkSession, name: str, key: str) -> str:
     return f"{workspace(spark)}/models/{name}/{key}-{uuid.uuid4().hex[:8]}"
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (model metadata) through Hadoop's FileSystem."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    lines = []
+    line = reader.readLine()
+    while line is not None:
+        lines.append(line)
+        line = reader.readLine()
+    reader.close()
+    return "\n".join(lines)
