@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
@@ -123,3 +123,43 @@ def modes(long_df: DataFrame, keys: Sequence[str], value: str, name: str = "mode
         F.min(F.struct((-F.col("_c")).alias("negc"), F.col(value).alias("v"))).alias("_m")
     )
     return best.select(*keys, F.col("_m.v").alias(name), (-F.col("_m.negc")).alias(f"{name}_count"))
+
+
+def approx_quantiles(
+    df: DataFrame,
+    columns: dict[str, Column] | Sequence[str],
+    probabilities: Sequence[float],
+    accuracy: int = DEFAULT_ACCURACY,
+) -> DataFrame:
+    """Sketch quantiles of several columns in one pass: (column_name, p, value, n).
+
+    Each value is an actual value of its column whose rank is within
+    ``n / accuracy`` of ``p * n`` (Greenwald-Khanna sketches, merged map-side,
+    so the aggregation shuffles one small buffer per partition and column).
+    ``n`` counts the non-NULL values exactly; a column without any gives NULL.
+    """
+    cols = dict(columns) if isinstance(columns, dict) else {c: F.col(c) for c in columns}
+    probs = [float(p) for p in probabilities]
+    parts = []
+    for i, (name, expr) in enumerate(cols.items()):
+        value = expr.cast("double")
+        parts += [
+            F.percentile_approx(value, probs, accuracy).alias(f"q{i}"),
+            F.count(value).alias(f"n{i}"),
+        ]
+    wide = df.agg(*parts)
+    rows = F.array(*[
+        F.struct(F.lit(name).alias("column_name"), F.col(f"q{i}").alias("values"), F.col(f"n{i}").alias("n"))
+        for i, name in enumerate(cols)
+    ])
+    long_df = wide.select(F.inline(rows))
+    return long_df.select(
+        "column_name",
+        F.posexplode(F.coalesce("values", F.array_repeat(F.lit(None).cast("double"), len(probs)))).alias("i", "value"),
+        "n",
+    ).select(
+        "column_name",
+        F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("i") + 1).alias("p"),
+        "value",
+        F.col("n").cast("bigint").alias("n"),
+    )

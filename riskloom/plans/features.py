@@ -20,6 +20,8 @@ from riskloom.operators.history import (
     pos_cash_features,
     previous_application_features,
 )
+from riskloom.functions.columns import payment_delay
+from riskloom.operators.quantiles import approx_quantiles
 from riskloom.plans.inputs import KEY, LABEL, feature_matrix, history_blocks, table
 from riskloom.sources.store import publish_table
 from riskloom.sources.tables import HISTORY_TABLES
@@ -331,3 +333,18 @@ FROM installments_payments WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR
 def approx_distinct_loan_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct previous loans with repayment rows per applicant (sketch-based)."""
     return approx_distinct_loans(table(spark, base_dir, "installments_payments"))
+
+
+INSTALLMENT_QUANTILE_POINTS = (0.01, 0.25, 0.5, 0.75, 0.99)
+
+
+def approx_installment_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch percentiles of due day, paid day, amounts and delay over all installments.
+
+    One pass with mergeable sketches: for histories too large to rank exactly,
+    each value's rank is within 0.01% of the wanted rank (well inside 1%).
+    """
+    inst = table(spark, base_dir, "installments_payments")
+    columns = {c: F.col(c) for c in ("DAYS_INSTALMENT", "DAYS_ENTRY_PAYMENT", "AMT_INSTALMENT", "AMT_PAYMENT")}
+    columns["PAYMENT_DELAY"] = payment_delay()
+    return approx_quantiles(inst, columns, INSTALLMENT_QUANTILE_POINTS)
