@@ -187,3 +187,28 @@ def constant_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return one.select(F.inline(entries)).where(F.col("lo") == F.col("hi")).select(
         "column_name", F.col("lo").alias("value")
     )
+
+
+def select_by_name(
+    df: DataFrame,
+    prefix: str | Sequence[str] | None = None,
+    contains: str | None = None,
+    names: Sequence[str] | None = None,
+    limit: int | None = None,
+) -> DataFrame:
+    """Columns whose name starts with a prefix, contains a substring or is listed (and exists).
+
+    Columns keep schema order; ``limit`` keeps the first that many matches.
+    """
+    prefixes = (prefix,) if isinstance(prefix, str) else tuple(prefix or ())
+    listed = set(names or ())
+    picked = [
+        c for c in df.columns
+        if (prefixes and c.startswith(prefixes)) or (contains is not None and contains in c) or c in listed
+    ]
+    return df.select(*(picked[:limit] if limit is not None else picked))
+
+
+def exclude_category(df: DataFrame, col: str, value: str) -> DataFrame:
+    """Rows whose ``col`` is not the placeholder ``value``; missing values are kept."""
+    return df.where(~F.col(col).eqNullSafe(F.lit(value)))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import feature_family
 from riskloom.operators.clean import FillRules, fit_cleaning, numeric_columns, string_columns
 from riskloom.operators.evaluate import roc_auc
+from riskloom.operators.importance import features_needed, with_shares
 from riskloom.operators.sampling import stratified_split
 from riskloom.operators.train import (
     PRESETS,
@@ -147,12 +148,7 @@ def score_new_applications(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _ranked_importance(imp: DataFrame) -> DataFrame:
-    w = Window.orderBy(F.col("gain").desc(), F.col("feature"))
-    total = F.sum("gain").over(Window.partitionBy())
-    ranked = imp.select("feature", "gain", "splits", F.row_number().over(w).cast("int").alias("rank"),
-                        (F.lit(100.0) * F.col("gain") / total).alias("share_pct"))
-    cum = Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
-    return ranked.withColumn("cumulative_pct", F.sum("share_pct").over(cum))
+    return with_shares(imp, "gain")
 
 
 def tree_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -162,6 +158,11 @@ def tree_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish_table(spark, _ranked_importance(imp), "tree_feature_importance")
 
 
+def importance_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of the top features carry 90% and 95% of the importance model's split gain."""
+    return features_needed(tree_feature_importance(spark, base_dir), (90.0, 95.0))
+
+
 def importance_by_family(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of total split gain per feature family."""
     imp = tree_feature_importance(spark, base_dir)
