@@ -217,3 +217,51 @@ def clean_applications_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gap-free applications: sparse columns dropped, medians and modes filled; written out."""
     apps = table(spark, base_dir, "applications")
     return publish_table(spark, apply_cleaning(apps, fit_cleaning(apps)), "clean_applications")
+
+
+# Every application value as (column_name, JSON value), with the column's declared type.
+_APPLICATION_CELLS_SQL = """cells AS (
+    SELECT e.key AS column_name, e.value AS v, t.data_type
+    FROM applications a, json_each(to_json(a)) e
+    JOIN information_schema.columns t ON t.table_name = 'applications' AND t.column_name = e.key
+)"""
+
+MISSING_SUMMARY_SQL = f"""WITH {_APPLICATION_CELLS_SQL},
+miss AS (SELECT column_name, count(*) FILTER (WHERE json_type(v) = 'NULL') AS missing, count(*) AS rows
+         FROM cells GROUP BY column_name)
+SELECT column_name, missing::BIGINT AS missing, 100.0 * missing / rows AS missing_pct,
+       row_number() OVER (ORDER BY missing DESC, column_name)::INT AS rank
+FROM miss"""
+
+CATEGORY_VALUE_DISTRIBUTION_SQL = f"""WITH {_APPLICATION_CELLS_SQL},
+c AS (SELECT column_name, json_extract_string(v, '$') AS value, count(*) AS count
+      FROM cells WHERE data_type = 'VARCHAR' AND json_type(v) <> 'NULL' GROUP BY ALL)
+SELECT column_name, value, count::BIGINT AS count,
+       count / sum(count) OVER (PARTITION BY column_name) AS share,
+       100.0 * count / sum(count) OVER (PARTITION BY column_name) AS pct
+FROM c"""
+
+CATEGORY_DOMAINS_SQL = f"""WITH {_APPLICATION_CELLS_SQL},
+d AS (SELECT DISTINCT column_name, json_extract_string(v, '$') AS value
+      FROM cells WHERE data_type = 'VARCHAR' AND json_type(v) <> 'NULL')
+SELECT column_name, row_number() OVER (PARTITION BY column_name ORDER BY value)::INT AS position, value FROM d"""
+
+CATEGORICAL_LABEL_CODES_SQL = f"""WITH {_APPLICATION_CELLS_SQL},
+d AS (SELECT DISTINCT column_name, coalesce(json_extract_string(v, '$'), 'Missing') AS value
+      FROM cells WHERE data_type = 'VARCHAR')
+SELECT column_name, value, (row_number() OVER (PARTITION BY column_name ORDER BY value) - 1)::INT AS code FROM d"""
+
+IMPUTATION_VALUES_SQL = f"""WITH {_APPLICATION_CELLS_SQL},
+kept AS (SELECT column_name, any_value(data_type) AS data_type FROM cells
+         WHERE column_name NOT IN ('SK_ID_CURR', 'TARGET')
+         GROUP BY column_name HAVING 100.0 * count(*) FILTER (WHERE json_type(v) = 'NULL') / count(*) <= 40),
+nums AS (SELECT c.column_name, median(json_extract(c.v, '$')::DOUBLE) AS fill_number
+         FROM cells c JOIN kept k USING (column_name)
+         WHERE k.data_type <> 'VARCHAR' AND json_type(c.v) <> 'NULL' GROUP BY c.column_name),
+counts AS (SELECT c.column_name, json_extract_string(c.v, '$') AS value, count(*) AS n
+           FROM cells c JOIN kept k USING (column_name)
+           WHERE k.data_type = 'VARCHAR' AND json_type(c.v) <> 'NULL' GROUP BY ALL),
+texts AS (SELECT column_name, arg_min(value, (-n, value)) AS fill_text FROM counts GROUP BY column_name)
+SELECT k.column_name, CASE WHEN k.data_type = 'VARCHAR' THEN 'categorical' ELSE 'numeric' END AS kind,
+       nums.fill_number, texts.fill_text
+FROM kept k LEFT JOIN nums USING (column_name) LEFT JOIN texts USING (column_name)"""

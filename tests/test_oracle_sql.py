@@ -19,6 +19,11 @@ CASES = {
     "history_key_cardinality": (features.history_key_cardinality, features.HISTORY_KEY_CARDINALITY_SQL),
     "history_categories": (features.history_category_distribution, features.HISTORY_CATEGORY_DISTRIBUTION_SQL),
     "class_balance": (eda.class_balance_report, eda.CLASS_BALANCE_SQL),
+    "missing_summary": (eda.missing_summary_report, eda.MISSING_SUMMARY_SQL),
+    "category_value_distribution": (eda.category_value_distribution, eda.CATEGORY_VALUE_DISTRIBUTION_SQL),
+    "category_domains": (eda.category_domains, eda.CATEGORY_DOMAINS_SQL),
+    "categorical_label_codes": (eda.categorical_label_codes, eda.CATEGORICAL_LABEL_CODES_SQL),
+    "imputation_values": (eda.imputation_values, eda.IMPUTATION_VALUES_SQL),
     "default_rate_by_segment": (eda.default_rate_by_segment, eda.DEFAULT_RATE_BY_SEGMENT_SQL),
     "roc_auc": (evaluation.roc_auc, evaluation.ROC_AUC_SQL),
     "roc_curve": (evaluation.roc_curve, evaluation.ROC_CURVE_SQL),
