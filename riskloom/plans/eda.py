@@ -265,3 +265,36 @@ texts AS (SELECT column_name, arg_min(value, (-n, value)) AS fill_text FROM coun
 SELECT k.column_name, CASE WHEN k.data_type = 'VARCHAR' THEN 'categorical' ELSE 'numeric' END AS kind,
        nums.fill_number, texts.fill_text
 FROM kept k LEFT JOIN nums USING (column_name) LEFT JOIN texts USING (column_name)"""
+
+DESCRIBE_NUMERIC_SQL = f"""WITH {_APPLICATION_CELLS_SQL},
+nums AS (SELECT column_name, json_extract(v, '$')::DOUBLE AS x FROM cells
+         WHERE data_type IN ('BIGINT', 'INTEGER', 'DOUBLE') AND column_name <> 'SK_ID_CURR')
+SELECT column_name, count(x)::BIGINT AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75, max(x) AS max
+FROM nums GROUP BY column_name"""
+
+MISSING_OVERVIEW_SQL = f"""WITH {_APPLICATION_CELLS_SQL},
+per AS (SELECT column_name, count(*) FILTER (WHERE json_type(v) = 'NULL') AS missing, count(*) AS rows
+        FROM cells GROUP BY column_name)
+SELECT count(*)::INT AS columns, count(*) FILTER (WHERE missing > 0)::INT AS columns_with_missing,
+       sum(rows)::BIGINT AS total_cells, sum(missing)::BIGINT AS total_missing,
+       avg(100.0 * missing / rows) AS mean_missing_pct, median(100.0 * missing / rows) AS median_missing_pct,
+       max(100.0 * missing / rows) AS max_missing_pct
+FROM per"""
+
+# Spark SQL names of the column types found in the tables, and their kinds.
+_SPARK_TYPE_SQL = """CASE c.data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
+    WHEN 'VARCHAR' THEN 'string' ELSE 'timestamp' END"""
+_KIND_SQL = """CASE WHEN c.data_type IN ('BIGINT', 'INTEGER', 'DOUBLE') THEN 'numeric'
+    WHEN c.data_type = 'VARCHAR' THEN 'categorical' ELSE 'temporal' END"""
+
+TABLE_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, c.column_name, c.ordinal_position::INT AS position,
+    {_SPARK_TYPE_SQL} AS data_type, {_KIND_SQL} AS kind, n.rows::BIGINT AS rows, coalesce(nn.non_null, 0)::BIGINT AS non_null
+FROM information_schema.columns c
+CROSS JOIN (SELECT count(*) AS rows FROM {t}) n
+LEFT JOIN (SELECT e.key, count(*) FILTER (WHERE json_type(e.value) <> 'NULL') AS non_null
+           FROM {t} a, json_each(to_json(a)) e GROUP BY e.key) nn ON nn.key = c.column_name
+WHERE c.table_name = '{t}'"""
+    for t in LOAN_TABLES
+)

@@ -24,6 +24,9 @@ CASES = {
     "category_domains": (eda.category_domains, eda.CATEGORY_DOMAINS_SQL),
     "categorical_label_codes": (eda.categorical_label_codes, eda.CATEGORICAL_LABEL_CODES_SQL),
     "imputation_values": (eda.imputation_values, eda.IMPUTATION_VALUES_SQL),
+    "describe_numeric": (eda.describe_applications, eda.DESCRIBE_NUMERIC_SQL),
+    "missing_overview": (eda.missing_overview_report, eda.MISSING_OVERVIEW_SQL),
+    "table_profile": (eda.table_profiles, eda.TABLE_PROFILE_SQL),
     "default_rate_by_segment": (eda.default_rate_by_segment, eda.DEFAULT_RATE_BY_SEGMENT_SQL),
     "roc_auc": (evaluation.roc_auc, evaluation.ROC_AUC_SQL),
     "roc_curve": (evaluation.roc_curve, evaluation.ROC_CURVE_SQL),
