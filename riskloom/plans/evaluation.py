@@ -1,6 +1,6 @@
-"""Evaluation jobs on a reference score of the labelled applications, and the split jobs.
+"""Evaluation jobs on a benchmark score of the labelled applications, and the split jobs.
 
-The reference score is 1 - EXT_SOURCE_2 (a higher external score means lower
+The benchmark score is 1 - EXT_SOURCE_2 (a higher external score means lower
 risk), over applicants with that score. The same operators evaluate fitted
 models in ``riskloom.plans.models``.
 """
@@ -26,7 +26,7 @@ SCORED_SQL = """scored AS (
   FROM applications WHERE EXT_SOURCE_2 IS NOT NULL)"""
 
 
-def reference_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+def benchmark_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """(SK_ID_CURR, label, score, ...) with score = 1 - EXT_SOURCE_2."""
     apps = table(spark, base_dir, "applications")
     return apps.where(F.col("EXT_SOURCE_2").isNotNull()).select(
@@ -44,8 +44,8 @@ SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0
 
 
 def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact ROC AUC of the reference score."""
-    return ev.roc_auc(reference_scores(spark, base_dir))
+    """Exact ROC AUC of the benchmark score."""
+    return ev.roc_auc(benchmark_scores(spark, base_dir))
 
 
 ROC_CURVE_SQL = f"""WITH {SCORED_SQL},
@@ -62,8 +62,8 @@ WHERE i = 1 OR i = k OR pos_next <> pos OR neg_next <> neg"""
 
 
 def roc_curve(spark: SparkSession, base_dir: str) -> DataFrame:
-    """ROC points of the reference score with redundant collinear points dropped."""
-    return ev.roc_curve(reference_scores(spark, base_dir))
+    """ROC points of the benchmark score with redundant collinear points dropped."""
+    return ev.roc_curve(benchmark_scores(spark, base_dir))
 
 
 ROC_OPERATING_POINTS_SQL = f"""WITH curve AS ({ROC_CURVE_SQL}),
@@ -76,7 +76,7 @@ FROM curve, t GROUP BY target"""
 
 def roc_operating_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """ROC points with thresholds nearest 0.1, 0.3 and 0.5."""
-    return ev.roc_operating_points(ev.roc_curve(reference_scores(spark, base_dir)))
+    return ev.roc_operating_points(ev.roc_curve(benchmark_scores(spark, base_dir)))
 
 
 def _grid_sql(grid) -> str:
@@ -94,8 +94,8 @@ CONFUSION_MATRIX_SQL = f"WITH {SCORED_SQL} {_confusion_sql(CONFUSION_GRID)}"
 
 
 def confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """TN, FP, FN and TP of the reference score at cut-offs 0.3, 0.5 and 0.7."""
-    return ev.confusion_counts(reference_scores(spark, base_dir), CONFUSION_GRID)
+    """TN, FP, FN and TP of the benchmark score at cut-offs 0.3, 0.5 and 0.7."""
+    return ev.confusion_counts(benchmark_scores(spark, base_dir), CONFUSION_GRID)
 
 
 CLASSIFICATION_REPORT_SQL = f"""WITH {SCORED_SQL}, c AS ({_confusion_sql([0.5])}),
@@ -114,7 +114,7 @@ UNION ALL SELECT 'weighted avg', (p0 * s0 + p1 * s1) / (s0 + s1), (r0 * s0 + r1
 
 def classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-class precision, recall, F1 and support at 0.5 with accuracy and averages."""
-    return ev.classification_report(reference_scores(spark, base_dir), 0.5)
+    return ev.classification_report(benchmark_scores(spark, base_dir), 0.5)
 
 
 THRESHOLD_SWEEP_SQL = f"""WITH {SCORED_SQL}, c AS ({_confusion_sql(SWEEP_GRID)})
@@ -124,7 +124,7 @@ SELECT threshold, tn, fp, fn, tp, coalesce(tp / nullif(tp + fp, 0), 0) AS precis
 
 def threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Confusion counts, precision, recall and accuracy at cut-offs 0.1 to 0.8."""
-    return ev.threshold_sweep(reference_scores(spark, base_dir), SWEEP_GRID)
+    return ev.threshold_sweep(benchmark_scores(spark, base_dir), SWEEP_GRID)
 
 
 UNIT_ECONOMICS_SQL = """SELECT avg(AMT_CREDIT) AS avg_loan, 0.15::DOUBLE AS margin, 0.60::DOUBLE AS loss_rate,
@@ -144,7 +144,7 @@ SELECT threshold, fp, fn, fp * avg_loan * 0.15 / 1e6 AS cost_fp_millions, fn * a
 
 def _costs(spark: SparkSession, base_dir: str) -> DataFrame:
     econ = ev.unit_economics(table(spark, base_dir, "applications"))
-    return ev.cost_curve(reference_scores(spark, base_dir), econ, COST_GRID)
+    return ev.cost_curve(benchmark_scores(spark, base_dir), econ, COST_GRID)
 
 
 def cost_curve(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -169,7 +169,7 @@ OUTCOME_COUNTS_SQL = f"WITH {SCORED_SQL} SELECT {_TAG_SQL} AS outcome, count(*):
 
 def outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """True and false positives and negatives at 0.5, counted."""
-    return ev.outcome_counts(reference_scores(spark, base_dir), 0.5)
+    return ev.outcome_counts(benchmark_scores(spark, base_dir), 0.5)
 
 
 ERROR_PROFILE_COLUMNS = {
@@ -187,7 +187,7 @@ ERROR_PROFILE_SQL = f"""WITH {SCORED_SQL} SELECT {_TAG_SQL} AS outcome, count(*)
 
 def error_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean income, credit, annuity, age and employment per outcome at 0.5."""
-    return ev.error_profile(reference_scores(spark, base_dir), ERROR_PROFILE_COLUMNS, 0.5)
+    return ev.error_profile(benchmark_scores(spark, base_dir), ERROR_PROFILE_COLUMNS, 0.5)
 
 
 SCORE_HISTOGRAM_SQL = f"""WITH {SCORED_SQL},
@@ -201,8 +201,8 @@ FROM e"""
 
 
 def score_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    """50-bin equal-width histogram of the reference score."""
-    return ev.score_histogram(reference_scores(spark, base_dir), 50)
+    """50-bin equal-width histogram of the benchmark score."""
+    return ev.score_histogram(benchmark_scores(spark, base_dir), 50)
 
 
 BORDERLINE_CASES_SQL = f"""WITH {SCORED_SQL}
@@ -210,8 +210,8 @@ SELECT SK_ID_CURR, label::INTEGER AS TARGET, score FROM scored WHERE score > 0.4
 
 
 def borderline_cases(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Applicants whose reference score lies strictly within 0.02 of 0.5."""
-    rows = ev.borderline_cases(reference_scores(spark, base_dir), 0.5, 0.02)
+    """Applicants whose benchmark score lies strictly within 0.02 of 0.5."""
+    rows = ev.borderline_cases(benchmark_scores(spark, base_dir), 0.5, 0.02)
     return rows.select(KEY, F.col("label").cast("int").alias(LABEL), "score")
 
 
