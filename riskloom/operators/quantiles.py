@@ -11,7 +11,10 @@ bounded passes instead:
    values at the exact ranks, interpolated linearly.
 
 A bracket that misses its rank (the sketch bound makes this rare) is retried
-with the full value range, so the result is always exact.
+with the full value range, so the result is always exact. When a bracket may
+hold more than ``refine_above`` rows (very large groups), one more pass over the
+bracket rows only narrows it with a second sketch, so the final ordered step
+stays small however large the group is.
 
 A mode is ``min(struct(-count, value))`` over per-value counts, an ordinary
 partial aggregate: the most frequent value, the smallest on a tie.
@@ -25,6 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
+REFINE_ABOVE = 1_000_000
+REFINE_POINTS = 1000
 
 
 def to_long(
@@ -60,6 +65,40 @@ def _select_ranks(long_df: DataFrame, keys: list[str], value: str, bounds: DataF
     )
 
 
+def _refine(long_df: DataFrame, keys: list[str], value: str, bounds: DataFrame, accuracy: int) -> DataFrame:
+    """Narrow each bracket [_lo, _hi] with a sketch of the rows inside it.
+
+    The wanted ranks, relative to the bracket, are (k - rows below) / rows
+    inside; the sketch's grid points either side of them (widened by the sketch
+    error) become the new bracket. Only rows inside a bracket are aggregated.
+    """
+    grid = [i / REFINE_POINTS for i in range(REFINE_POINTS + 1)]
+    v = F.col(value)
+    j = long_df.join(bounds, keys).where(v <= F.col("_hi"))
+    inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
+    stats = j.groupBy(*keys, "_p", "_n", "_pos", "_klo", "_khi", "_lo", "_hi").agg(
+        F.count_if(v < F.col("_lo")).alias("_below"),
+        F.count_if(inside).alias("_in"),
+        F.percentile_approx(F.when(inside, v), grid, accuracy).alias("_g"),
+    )
+    step = 1.0 / REFINE_POINTS + 3.0 / accuracy
+    local_lo = (F.col("_klo") - F.col("_below")) / F.greatest(F.col("_in"), F.lit(1)) - step
+    local_hi = (F.col("_khi") - F.col("_below")) / F.greatest(F.col("_in"), F.lit(1)) + step
+
+    def at(frac):
+        index = (F.least(F.greatest(frac, F.lit(0.0)), F.lit(1.0)) * REFINE_POINTS).cast("int") + 1
+        return F.element_at(F.col("_g"), index)
+
+    narrowed = stats.select(
+        *keys, "_n", "_p", "_pos", "_klo", "_khi",
+        F.when(F.col("_g").isNull(), F.col("_lo")).otherwise(at(local_lo)).alias("_lo"),
+        F.when(F.col("_g").isNull(), F.col("_hi")).otherwise(at(local_hi + 1.0 / REFINE_POINTS)).alias("_hi"),
+    )
+    # Groups with no row at or below their bracket keep the bracket as it was.
+    missing = bounds.join(narrowed.select(*keys, "_p"), [*keys, "_p"], "left_anti")
+    return narrowed.unionByName(missing.select(*narrowed.columns))
+
+
 def exact_quantiles(
     long_df: DataFrame,
     keys: Sequence[str],
@@ -67,6 +106,7 @@ def exact_quantiles(
     probs: Sequence[float],
     accuracy: int = DEFAULT_ACCURACY,
     name: str = "quantile",
+    refine_above: int = REFINE_ABOVE,
 ) -> DataFrame:
     """Exact linear-interpolation quantiles of ``value`` per group.
 
@@ -92,6 +132,9 @@ def exact_quantiles(
     bounds = bounds.select(
         *keys, "_n", "_p", "_lo", "_hi", (F.col("_p") * (F.col("_n") - 1)).alias("_pos")
     ).select("*", F.floor("_pos").alias("_klo"), F.ceil("_pos").alias("_khi"))
+    widest = bounds.agg(F.max("_n")).first()[0] or 0
+    if widest * 2 * margin > refine_above:
+        bounds = _refine(long_df, keys, value, bounds, accuracy)
     picked = _select_ranks(long_df, keys, value, bounds)
     ok = picked.where(F.col("_vlo").isNotNull() & F.col("_vhi").isNotNull())
     missed = picked.where(F.col("_vlo").isNull() | F.col("_vhi").isNull()).select(

@@ -37,6 +37,18 @@ def test_exact_quantiles_match_numpy(spark):
     assert_same_rows(got, want)
 
 
+def test_exact_quantiles_with_refined_brackets(spark):
+    # A tiny refinement threshold sends every group through the second bracketing pass.
+    df, pdf = _groups_frame(spark, seed=9, n=20000)
+    probs = [0.0, 0.1, 0.5, 0.9, 1.0]
+    got = exact_quantiles(df.where(F.col("v").isNotNull()), ["g"], "v", probs, accuracy=100, refine_above=1).toPandas()
+    rows = []
+    for g, part in pdf.dropna().groupby("g"):
+        for p in probs:
+            rows.append((g, p, len(part), float(np.quantile(part.v.to_numpy(), p))))
+    assert_same_rows(got, pd.DataFrame(rows, columns=["g", "p", "n", "quantile"]))
+
+
 def test_modes_pick_smallest_most_frequent(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 2.0), ("a", 1.0), ("b", 5.0), ("b", None)], "g string, v double")
     got = modes(df.where(F.col("v").isNotNull()), ["g"], "v").toPandas()
