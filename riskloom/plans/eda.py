@@ -28,6 +28,7 @@ from riskloom.operators.profile import (
     table_profile,
     value_distribution,
 )
+from riskloom.plans import features
 from riskloom.plans.inputs import FEATURE_TABLES, KEY, LABEL, feature_matrix, table, table_paths
 from riskloom.sources.store import fingerprint, publish_table, stored_table
 from riskloom.sources.tables import LOAN_TABLES
@@ -298,3 +299,22 @@ LEFT JOIN (SELECT e.key, count(*) FILTER (WHERE json_type(e.value) <> 'NULL') AS
 WHERE c.table_name = '{t}'"""
     for t in LOAN_TABLES
 )
+
+# The first five matrix columns whose name mentions days past due or overdue amounts.
+BOX_STATS_COLUMNS = ("BUREAU_OVERDUE_MAX", "BUREAU_OVERDUE_MEAN", "BUREAU_DAYS_OVERDUE_MAX", "POS_AVG_DPD", "POS_MAX_DPD")
+
+BOX_STATS_BY_TARGET_SQL = f"""WITH b AS ({features.BUREAU_FEATURES_SQL}),
+pay AS ({features.PAYMENT_BALANCE_FEATURES_SQL}),
+m AS (SELECT a.TARGET, b.BUREAU_OVERDUE_MAX::DOUBLE AS BUREAU_OVERDUE_MAX, b.BUREAU_OVERDUE_MEAN::DOUBLE AS BUREAU_OVERDUE_MEAN,
+             b.BUREAU_DAYS_OVERDUE_MAX::DOUBLE AS BUREAU_DAYS_OVERDUE_MAX, p.POS_AVG_DPD::DOUBLE AS POS_AVG_DPD,
+             p.POS_MAX_DPD::DOUBLE AS POS_MAX_DPD
+      FROM applications a LEFT JOIN b USING (SK_ID_CURR) LEFT JOIN pay p USING (SK_ID_CURR)),
+long AS (UNPIVOT m ON {", ".join(BOX_STATS_COLUMNS)} INTO NAME column_name VALUE x),
+q AS (SELECT column_name, TARGET, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM long GROUP BY ALL)
+SELECT q.column_name, q.TARGET, q.n::BIGINT AS n, q.q1, q.median, q.q3, q.q3 - q.q1 AS iqr,
+       min(l.x) FILTER (WHERE l.x >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+       max(l.x) FILTER (WHERE l.x <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+       count(*) FILTER (WHERE l.x < q.q1 - 1.5 * (q.q3 - q.q1) OR l.x > q.q3 + 1.5 * (q.q3 - q.q1))::BIGINT AS outliers
+FROM q JOIN long l ON l.column_name = q.column_name AND l.TARGET IS NOT DISTINCT FROM q.TARGET
+GROUP BY q.column_name, q.TARGET, q.n, q.q1, q.median, q.q3"""

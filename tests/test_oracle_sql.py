@@ -27,6 +27,7 @@ CASES = {
     "describe_numeric": (eda.describe_applications, eda.DESCRIBE_NUMERIC_SQL),
     "missing_overview": (eda.missing_overview_report, eda.MISSING_OVERVIEW_SQL),
     "table_profile": (eda.table_profiles, eda.TABLE_PROFILE_SQL),
+    "box_stats_by_target": (eda.box_stats_by_target, eda.BOX_STATS_BY_TARGET_SQL),
     "default_rate_by_segment": (eda.default_rate_by_segment, eda.DEFAULT_RATE_BY_SEGMENT_SQL),
     "roc_auc": (evaluation.roc_auc, evaluation.ROC_AUC_SQL),
     "roc_curve": (evaluation.roc_curve, evaluation.ROC_CURVE_SQL),
