@@ -215,6 +215,31 @@ def borderline_cases(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select(KEY, F.col("label").cast("int").alias(LABEL), "score")
 
 
+# Train quotas by largest remainder, then the first rows of each class in seeded md5 order.
+STRATIFIED_SPLIT_SQL = f"""WITH c AS (SELECT TARGET, count(*) AS k FROM applications GROUP BY TARGET),
+t AS (SELECT sum(k) AS n, sum(k) - (sum(k) + 4) // 5 AS m FROM c),
+b AS (SELECT c.TARGET, c.k, (c.k * t.m) // t.n AS base, (c.k * t.m) % t.n AS rem, t.m FROM c, t),
+r AS (SELECT *, row_number() OVER (ORDER BY rem DESC, k DESC, TARGET) AS pos, m - sum(base) OVER () AS leftover FROM b),
+q AS (SELECT TARGET, base + CASE WHEN pos <= leftover THEN 1 ELSE 0 END AS quota FROM r),
+h AS (SELECT SK_ID_CURR, TARGET,
+             row_number() OVER (PARTITION BY TARGET ORDER BY
+                 ('0x' || substr(md5('split:{SEED}:' || SK_ID_CURR::VARCHAR), 1, 13))::BIGINT, SK_ID_CURR) - 1 AS rank0
+      FROM applications)
+SELECT h.SK_ID_CURR, h.TARGET::INT AS TARGET, CASE WHEN h.rank0 < q.quota THEN 'train' ELSE 'test' END AS split
+FROM h JOIN q USING (TARGET)"""
+
+CLASS_WEIGHTS_SQL = f"""WITH s AS ({STRATIFIED_SPLIT_SQL}),
+c AS (SELECT TARGET, count(*) AS rows FROM s WHERE split = 'train' GROUP BY TARGET)
+SELECT TARGET, rows::BIGINT AS rows, (SELECT sum(rows) FROM c) / (2.0 * rows) AS balanced_weight,
+       CASE WHEN TARGET = 1 THEN (SELECT sum(rows) FILTER (WHERE TARGET = 0) FROM c)::DOUBLE / rows ELSE 1.0 END AS positive_weight
+FROM c"""
+
+ATTRIBUTION_SAMPLE_SQL = f"""WITH s AS ({STRATIFIED_SPLIT_SQL})
+SELECT SK_ID_CURR, TARGET FROM s WHERE split = 'train'
+ORDER BY ('0x' || substr(md5('sample:{SEED}:' || SK_ID_CURR::VARCHAR), 1, 13))::BIGINT, SK_ID_CURR
+LIMIT 5000"""
+
+
 def split_table(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:
     """The stored stratified 80/20 split of the labelled applicants."""
     key = fingerprint(spark, table_paths(base_dir, ["applications"]), "split-v1", seed)

@@ -29,6 +29,9 @@ CASES = {
     "table_profile": (eda.table_profiles, eda.TABLE_PROFILE_SQL),
     "box_stats_by_target": (eda.box_stats_by_target, eda.BOX_STATS_BY_TARGET_SQL),
     "default_rate_by_segment": (eda.default_rate_by_segment, eda.DEFAULT_RATE_BY_SEGMENT_SQL),
+    "stratified_split": (evaluation.stratified_split_job, evaluation.STRATIFIED_SPLIT_SQL),
+    "class_weights": (evaluation.class_weight_table, evaluation.CLASS_WEIGHTS_SQL),
+    "attribution_sample": (evaluation.attribution_sample, evaluation.ATTRIBUTION_SAMPLE_SQL),
     "roc_auc": (evaluation.roc_auc, evaluation.ROC_AUC_SQL),
     "roc_curve": (evaluation.roc_curve, evaluation.ROC_CURVE_SQL),
     "roc_operating_points": (evaluation.roc_operating_points, evaluation.ROC_OPERATING_POINTS_SQL),
