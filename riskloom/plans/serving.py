@@ -41,6 +41,59 @@ def validated_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return dc.validate_requests(unique_requests(spark, base_dir), education_choices(apps))
 
 
+# Requests counted once, NaN read as missing, with the form's checks: the range and
+# choice rules in form order (a NULL breaks its rule; text compared as stored).
+CHECKED_REQUESTS_SQL = """checked AS (
+    WITH r AS (
+        SELECT DISTINCT ON (request_id) * REPLACE (
+            CASE WHEN isnan(loan_amount) THEN NULL ELSE loan_amount END AS loan_amount,
+            CASE WHEN isnan(monthly_payment) THEN NULL ELSE monthly_payment END AS monthly_payment,
+            CASE WHEN isnan(years_employed) THEN NULL ELSE years_employed END AS years_employed)
+        FROM loan_requests),
+    edu AS (SELECT list(e ORDER BY e)[1:4] AS choices
+            FROM (SELECT DISTINCT NAME_EDUCATION_TYPE AS e FROM applications WHERE NAME_EDUCATION_TYPE IS NOT NULL))
+    SELECT r.*, list_filter([
+        CASE WHEN ext_source_2 BETWEEN 300 AND 850 THEN NULL ELSE 'ext_source_2' END,
+        CASE WHEN ext_source_3 BETWEEN 300 AND 850 THEN NULL ELSE 'ext_source_3' END,
+        CASE WHEN loan_amount >= 0 THEN NULL ELSE 'loan_amount' END,
+        CASE WHEN monthly_payment >= 0 THEN NULL ELSE 'monthly_payment' END,
+        CASE WHEN age BETWEEN 18 AND 100 THEN NULL ELSE 'age' END,
+        CASE WHEN years_employed BETWEEN 0 AND 50 THEN NULL ELSE 'years_employed' END,
+        CASE WHEN employer_type IN ('Business Entity', 'Government', 'Self-employed', 'Other') THEN NULL ELSE 'employer_type' END,
+        CASE WHEN list_contains(edu.choices, education) THEN NULL ELSE 'education' END,
+        CASE WHEN gender IN ('M', 'F') THEN NULL ELSE 'gender' END,
+        CASE WHEN debt_ratio BETWEEN 0 AND 100 THEN NULL ELSE 'debt_ratio' END,
+        CASE WHEN late_payment_rate BETWEEN 0 AND 100 THEN NULL ELSE 'late_payment_rate' END
+    ], lambda x: x IS NOT NULL) AS violations
+    FROM r, edu
+)"""
+
+VALIDATE_LOAN_REQUESTS_SQL = f"""WITH {CHECKED_REQUESTS_SQL}
+SELECT request_id, len(violations) = 0 AS valid, violations FROM checked"""
+
+MAP_REQUEST_FIELDS_SQL = f"""WITH {CHECKED_REQUESTS_SQL}
+SELECT request_id, (ext_source_2 - 300) / 550.0 AS EXT_SOURCE_2, (ext_source_3 - 300) / 550.0 AS EXT_SOURCE_3,
+       loan_amount::DOUBLE AS AMT_CREDIT, monthly_payment::DOUBLE AS AMT_ANNUITY,
+       (-floor(age * 365.25))::BIGINT AS DAYS_BIRTH,
+       CASE WHEN years_employed > 0 THEN (-floor(years_employed * 365.25))::BIGINT ELSE 0 END AS DAYS_EMPLOYED,
+       gender AS CODE_GENDER, debt_ratio / 100.0 AS BUREAU_DEBT_CREDIT_RATIO, late_payment_rate / 100.0 AS LATE_PAYMENT_RATE
+FROM checked WHERE len(violations) = 0"""
+
+REASON_CODES_SQL = f"""WITH {CHECKED_REQUESTS_SQL},
+v AS (SELECT * FROM checked WHERE len(violations) = 0)
+SELECT request_id, 'External score 2' AS factor, ext_source_2::BIGINT AS value,
+       CASE WHEN ext_source_2 < 600 THEN 'adverse' WHEN ext_source_2 >= 750 THEN 'favourable' ELSE 'neutral' END AS impact FROM v
+UNION ALL
+SELECT request_id, 'External score 3', ext_source_3::BIGINT,
+       CASE WHEN ext_source_3 < 600 THEN 'adverse' WHEN ext_source_3 >= 750 THEN 'favourable' ELSE 'neutral' END FROM v
+UNION ALL
+SELECT request_id, 'Debt ratio', debt_ratio::BIGINT,
+       CASE WHEN debt_ratio > 40 THEN 'adverse' WHEN debt_ratio < 20 THEN 'favourable' ELSE 'neutral' END FROM v
+UNION ALL
+SELECT request_id, 'Late payment rate', late_payment_rate::BIGINT,
+       CASE WHEN late_payment_rate > 20 THEN 'adverse' WHEN late_payment_rate < 5 THEN 'favourable' ELSE 'neutral' END FROM v"""
+
+
 def validate_loan_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per request: valid flag and broken fields; invalid requests are written to quarantine."""
     checked = validated_requests(spark, base_dir)
@@ -66,9 +119,6 @@ def resolve_request_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select(REQUEST_KEY, "ORGANIZATION_TYPE", "NAME_EDUCATION_TYPE")
 
 
-REASON_CODES_SQL_NOTE = "reason codes use raw request values only"
-
-
 def reason_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Four rule-based reason codes per valid request."""
     valid = validated_requests(spark, base_dir).where(F.col("valid"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import assert_same_rows, duck
 
-from riskloom.plans import eda, evaluation, features
+from riskloom.plans import eda, evaluation, features, serving
 
 CASES = {
     "late_payment_bands": (features.default_rate_by_late_payment_band, features.LATE_BANDS_SQL),
@@ -33,6 +33,9 @@ CASES = {
     "class_weights": (evaluation.class_weight_table, evaluation.CLASS_WEIGHTS_SQL),
     "attribution_sample": (evaluation.attribution_sample, evaluation.ATTRIBUTION_SAMPLE_SQL),
     "roc_auc": (evaluation.roc_auc, evaluation.ROC_AUC_SQL),
+    "validate_loan_requests": (serving.validate_loan_requests, serving.VALIDATE_LOAN_REQUESTS_SQL),
+    "map_request_fields": (serving.map_request_fields, serving.MAP_REQUEST_FIELDS_SQL),
+    "reason_codes": (serving.reason_codes, serving.REASON_CODES_SQL),
     "roc_curve": (evaluation.roc_curve, evaluation.ROC_CURVE_SQL),
     "roc_operating_points": (evaluation.roc_operating_points, evaluation.ROC_OPERATING_POINTS_SQL),
     "confusion_matrix": (evaluation.confusion_matrix, evaluation.CONFUSION_MATRIX_SQL),
