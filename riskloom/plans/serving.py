@@ -94,6 +94,28 @@ SELECT request_id, 'Late payment rate', late_payment_rate::BIGINT,
        CASE WHEN late_payment_rate > 20 THEN 'adverse' WHEN late_payment_rate < 5 THEN 'favourable' ELSE 'neutral' END FROM v"""
 
 
+RESOLVE_REQUEST_CATEGORIES_SQL = r"""WITH r AS (SELECT DISTINCT ON (request_id) request_id, employer_type, education FROM loan_requests),
+dom AS (SELECT (SELECT list(o ORDER BY o) FROM (SELECT DISTINCT ORGANIZATION_TYPE AS o FROM applications
+                                                 WHERE ORGANIZATION_TYPE IS NOT NULL)) AS orgs,
+               (SELECT list(e ORDER BY e) FROM (SELECT DISTINCT NAME_EDUCATION_TYPE AS e FROM applications
+                                                 WHERE NAME_EDUCATION_TYPE IS NOT NULL)) AS edus)
+SELECT request_id,
+    CASE WHEN employer_type IS NULL THEN NULL
+         WHEN employer_type = 'Business Entity' THEN
+             coalesce(list_filter(orgs, lambda x: contains(x, 'Business') OR contains(x, 'Entity'))[1], orgs[1])
+         WHEN employer_type = 'Government' THEN
+             coalesce(list_filter(orgs, lambda x: contains(x, 'Government') OR contains(lower(x), 'gov'))[1], orgs[1])
+         WHEN employer_type = 'Self-employed' THEN
+             coalesce(list_filter(orgs, lambda x: contains(x, 'Self') OR contains(lower(x), 'self'))[1], orgs[1])
+         ELSE orgs[1] END AS ORGANIZATION_TYPE,
+    CASE WHEN education IS NULL THEN NULL
+         WHEN list_contains(edus, education) THEN education
+         ELSE coalesce(list_filter(edus, lambda x: len(list_filter(string_split_regex(education, '\s+'),
+                                                                    lambda w: w <> '' AND contains(x, w))) > 0)[1], edus[1])
+    END AS NAME_EDUCATION_TYPE
+FROM r, dom"""
+
+
 def validate_loan_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per request: valid flag and broken fields; invalid requests are written to quarantine."""
     checked = validated_requests(spark, base_dir)

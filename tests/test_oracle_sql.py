@@ -36,6 +36,7 @@ CASES = {
     "validate_loan_requests": (serving.validate_loan_requests, serving.VALIDATE_LOAN_REQUESTS_SQL),
     "map_request_fields": (serving.map_request_fields, serving.MAP_REQUEST_FIELDS_SQL),
     "reason_codes": (serving.reason_codes, serving.REASON_CODES_SQL),
+    "resolve_request_categories": (serving.resolve_request_categories, serving.RESOLVE_REQUEST_CATEGORIES_SQL),
     "roc_curve": (evaluation.roc_curve, evaluation.ROC_CURVE_SQL),
     "roc_operating_points": (evaluation.roc_operating_points, evaluation.ROC_OPERATING_POINTS_SQL),
     "confusion_matrix": (evaluation.confusion_matrix, evaluation.CONFUSION_MATRIX_SQL),
