@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.session import workspace
+
 DEFAULT_ACCURACY = 10_000
 REFINE_ABOVE = 1_000_000
 REFINE_POINTS = 1000
@@ -124,6 +126,10 @@ def exact_quantiles(
     stats = long_df.groupBy(*keys).agg(
         F.count(value).alias("_n"), F.percentile_approx(value, grid, accuracy).alias("_q")
     )
+    # The sketches are small (one row per group); storing them once lets the size
+    # check below and the rank selection share one pass over the data.
+    workspace(stats.sparkSession)
+    stats = stats.checkpoint(eager=True)
     entries = F.array(*[
         F.struct(F.lit(p).alias("_p"), F.col("_q")[at[lo]].alias("_lo"), F.col("_q")[at[hi]].alias("_hi"))
         for p, lo, hi in zip(probs, lo_p, hi_p)
@@ -132,7 +138,7 @@ def exact_quantiles(
     bounds = bounds.select(
         *keys, "_n", "_p", "_lo", "_hi", (F.col("_p") * (F.col("_n") - 1)).alias("_pos")
     ).select("*", F.floor("_pos").alias("_klo"), F.ceil("_pos").alias("_khi"))
-    widest = bounds.agg(F.max("_n")).first()[0] or 0
+    widest = stats.agg(F.max("_n")).first()[0] or 0
     if widest * 2 * margin > refine_above:
         bounds = _refine(long_df, keys, value, bounds, accuracy)
     picked = _select_ranks(long_df, keys, value, bounds)
