@@ -318,3 +318,55 @@ SELECT q.column_name, q.TARGET, q.n::BIGINT AS n, q.q1, q.median, q.q3, q.q3 - q
        count(*) FILTER (WHERE l.x < q.q1 - 1.5 * (q.q3 - q.q1) OR l.x > q.q3 + 1.5 * (q.q3 - q.q1))::BIGINT AS outliers
 FROM q JOIN long l ON l.column_name = q.column_name AND l.TARGET IS NOT DISTINCT FROM q.TARGET
 GROUP BY q.column_name, q.TARGET, q.n, q.q1, q.median, q.q3"""
+
+# Feature-matrix cells in long form: kept application columns (at most 40% missing,
+# key and label always kept; gaps are filled, so they count as present) and the
+# history blocks left-joined to every applicant.
+_MATRIX_CELLS_SQL = f"""{_APPLICATION_CELLS_SQL},
+kept AS (SELECT column_name, any_value(data_type) AS data_type FROM cells GROUP BY column_name
+         HAVING column_name IN ('SK_ID_CURR', 'TARGET')
+             OR 100.0 * count(*) FILTER (WHERE json_type(v) = 'NULL') / count(*) <= 40),
+b AS ({features.BUREAU_FEATURES_SQL}),
+p AS ({features.PREVIOUS_FEATURES_SQL}),
+pay AS ({features.PAYMENT_BALANCE_FEATURES_SQL}),
+hist AS (SELECT b.* EXCLUDE (SK_ID_CURR), p.* EXCLUDE (SK_ID_CURR), pay.* EXCLUDE (SK_ID_CURR)
+         FROM applications a LEFT JOIN b USING (SK_ID_CURR) LEFT JOIN p USING (SK_ID_CURR)
+         LEFT JOIN pay USING (SK_ID_CURR)),
+hist_cells AS (SELECT e.key AS column_name, e.value AS v FROM hist h, json_each(to_json(h)) e)"""
+
+SPARSE_COLUMN_REPORT_SQL = f"""WITH {_MATRIX_CELLS_SQL},
+miss AS (SELECT column_name, 100.0 * count(*) FILTER (WHERE json_type(v) = 'NULL') / count(*) AS missing_pct
+         FROM hist_cells GROUP BY column_name
+         UNION ALL SELECT column_name, 0.0 FROM kept)
+SELECT column_name, missing_pct, missing_pct > 40 AS over_40, missing_pct > 70 AS over_70 FROM miss"""
+
+CONSTANT_COLUMNS_SQL = f"""WITH {_MATRIX_CELLS_SQL},
+vals AS (SELECT c.column_name, json_extract(c.v, '$')::DOUBLE AS x FROM cells c JOIN kept k USING (column_name)
+         WHERE k.data_type IN ('BIGINT', 'INTEGER', 'DOUBLE') AND c.column_name NOT IN ('SK_ID_CURR', 'TARGET')
+           AND json_type(c.v) <> 'NULL'
+         UNION ALL
+         SELECT column_name, json_extract(v, '$')::DOUBLE FROM hist_cells WHERE json_type(v) IN ('BIGINT', 'UBIGINT', 'DOUBLE'))
+SELECT column_name, min(x) AS value FROM vals GROUP BY column_name HAVING min(x) = max(x)"""
+
+FEATURE_COLUMN_CATALOG_SQL = f"""WITH {_MATRIX_CELLS_SQL},
+app AS (SELECT k.column_name, row_number() OVER (ORDER BY t.ordinal_position) AS position,
+               CASE WHEN k.data_type = 'VARCHAR' THEN 'categorical' ELSE 'numeric' END AS kind
+        FROM kept k JOIN information_schema.columns t ON t.table_name = 'applications' AND t.column_name = k.column_name),
+names AS (SELECT unnest(json_keys(to_json(h))) AS column_name, generate_subscripts(json_keys(to_json(h)), 1) AS i
+          FROM (SELECT * FROM hist LIMIT 1) h),
+htypes AS (SELECT column_name, bool_or(json_type(v) = 'VARCHAR') AS is_text FROM hist_cells GROUP BY column_name),
+cols AS (SELECT column_name, position, kind FROM app
+         UNION ALL
+         SELECT n.column_name, (SELECT count(*) FROM app) + n.i,
+                CASE WHEN coalesce(t.is_text, false) THEN 'categorical' ELSE 'numeric' END
+         FROM names n LEFT JOIN htypes t USING (column_name))
+SELECT position::INT AS position, column_name,
+       CASE column_name WHEN 'SK_ID_CURR' THEN 'key' WHEN 'TARGET' THEN 'label' ELSE 'feature' END AS role, kind,
+       CASE WHEN column_name IN ('SK_ID_CURR', 'TARGET') THEN NULL
+            WHEN starts_with(column_name, 'BUREAU_') THEN 'Bureau'
+            WHEN starts_with(column_name, 'PREV_') THEN 'Previous Apps'
+            WHEN starts_with(column_name, 'EXT_SOURCE') THEN 'External Scores'
+            WHEN contains(column_name, 'PAYMENT') OR contains(column_name, 'PAID') OR contains(column_name, 'LATE')
+                THEN 'Payment Behavior'
+            ELSE 'Application' END AS family
+FROM cols"""

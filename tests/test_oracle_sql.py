@@ -28,6 +28,9 @@ CASES = {
     "missing_overview": (eda.missing_overview_report, eda.MISSING_OVERVIEW_SQL),
     "table_profile": (eda.table_profiles, eda.TABLE_PROFILE_SQL),
     "box_stats_by_target": (eda.box_stats_by_target, eda.BOX_STATS_BY_TARGET_SQL),
+    "sparse_column_report": (eda.sparse_column_report, eda.SPARSE_COLUMN_REPORT_SQL),
+    "constant_columns": (eda.constant_matrix_columns, eda.CONSTANT_COLUMNS_SQL),
+    "feature_column_catalog": (eda.feature_column_catalog, eda.FEATURE_COLUMN_CATALOG_SQL),
     "default_rate_by_segment": (eda.default_rate_by_segment, eda.DEFAULT_RATE_BY_SEGMENT_SQL),
     "stratified_split": (evaluation.stratified_split_job, evaluation.STRATIFIED_SPLIT_SQL),
     "class_weights": (evaluation.class_weight_table, evaluation.CLASS_WEIGHTS_SQL),
