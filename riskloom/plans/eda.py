@@ -370,3 +370,68 @@ SELECT position::INT AS position, column_name,
                 THEN 'Payment Behavior'
             ELSE 'Application' END AS family
 FROM cols"""
+
+# Numeric feature-matrix values by applicant: kept application columns with their
+# fill values, then the history block columns; pos is the matrix column order.
+_MATRIX_NUMBERS_SQL = f"""{_MATRIX_CELLS_SQL},
+fills AS ({IMPUTATION_VALUES_SQL}),
+app_cols AS (SELECT k.column_name, t.ordinal_position AS pos FROM kept k
+             JOIN information_schema.columns t ON t.table_name = 'applications' AND t.column_name = k.column_name
+             WHERE k.data_type IN ('BIGINT', 'INTEGER', 'DOUBLE') AND k.column_name <> 'SK_ID_CURR'),
+hist_names AS (SELECT unnest(json_keys(to_json(h))) AS column_name, generate_subscripts(json_keys(to_json(h)), 1) AS i
+               FROM (SELECT * FROM hist LIMIT 1) h),
+num_cols AS (SELECT column_name, pos FROM app_cols
+             UNION ALL SELECT column_name, 100000 + i FROM hist_names),
+hist_k AS (SELECT a.SK_ID_CURR AS id, b.* EXCLUDE (SK_ID_CURR), p.* EXCLUDE (SK_ID_CURR), pay.* EXCLUDE (SK_ID_CURR)
+           FROM applications a LEFT JOIN b USING (SK_ID_CURR) LEFT JOIN p USING (SK_ID_CURR)
+           LEFT JOIN pay USING (SK_ID_CURR)),
+nums AS (SELECT a.SK_ID_CURR AS id, e.key AS column_name,
+                coalesce(TRY_CAST(json_extract(e.value, '$') AS DOUBLE), f.fill_number) AS x
+         FROM applications a, json_each(to_json(a)) e
+         JOIN app_cols c ON c.column_name = e.key LEFT JOIN fills f ON f.column_name = e.key
+         UNION ALL
+         SELECT h.id, e.key, TRY_CAST(json_extract(e.value, '$') AS DOUBLE)
+         FROM hist_k h, json_each(to_json(h)) e WHERE e.key <> 'id')"""
+
+_CORRELATIONS_SQL = f"""{_MATRIX_NUMBERS_SQL},
+vals AS (SELECT * FROM nums WHERE x IS NOT NULL),
+stats AS (SELECT a.column_name AS col_a, b.column_name AS col_b, count(*) AS n, corr(a.x, b.x) AS r,
+                 var_pop(a.x) AS va, var_pop(b.x) AS vb, avg(a.x * a.x) AS qa, avg(b.x * b.x) AS qb
+          FROM vals a JOIN vals b USING (id) GROUP BY ALL),
+corrs AS (SELECT ca.column_name AS col_a, cb.column_name AS col_b, ca.pos AS pos_a, cb.pos AS pos_b,
+                 CASE WHEN s.n IS NULL OR s.n < 2 OR s.va <= 1e-12 * s.qa OR s.vb <= 1e-12 * s.qb THEN NULL
+                      WHEN ca.column_name = cb.column_name THEN 1.0
+                      ELSE greatest(-1.0, least(1.0, s.r)) END AS r
+          FROM num_cols ca CROSS JOIN num_cols cb
+          LEFT JOIN stats s ON s.col_a = ca.column_name AND s.col_b = cb.column_name)"""
+
+CORRELATION_MATRIX_SQL = f"WITH {_CORRELATIONS_SQL} SELECT col_a, col_b, r FROM corrs"
+
+TARGET_CORRELATION_SQL = f"""WITH {_CORRELATIONS_SQL}
+SELECT row_number() OVER (ORDER BY r DESC, col_a)::INT AS rank, col_a AS column_name, r
+FROM corrs WHERE col_b = 'TARGET' AND r IS NOT NULL ORDER BY r DESC, col_a LIMIT 10"""
+
+CORRELATED_PAIRS_SQL = f"""WITH {_CORRELATIONS_SQL}
+SELECT col_a, col_b, r FROM corrs WHERE pos_a < pos_b AND abs(r) > 0.8"""
+
+COLLINEAR_FEATURES_SQL = f"""WITH {_CORRELATIONS_SQL}
+SELECT col_b AS column_name, arg_min(col_a, pos_a) AS partner, arg_min(r, pos_a) AS r
+FROM corrs WHERE pos_a < pos_b AND abs(r) > 0.85 AND col_a <> 'TARGET' AND col_b <> 'TARGET'
+GROUP BY col_b"""
+
+NUMERIC_HISTOGRAMS_SQL = f"""WITH {_MATRIX_NUMBERS_SQL},
+vals AS (SELECT column_name, x FROM nums WHERE x IS NOT NULL AND column_name <> 'TARGET'),
+rng AS (SELECT column_name, CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+               CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM vals GROUP BY column_name),
+guess AS (SELECT v.column_name, v.x, r.lo, r.hi,
+                 least(greatest(floor((v.x - r.lo) / ((r.hi - r.lo) / 40.0)), 0), 39)::INT AS k
+          FROM vals v JOIN rng r USING (column_name)),
+binned AS (SELECT column_name,
+                  least(greatest(CASE WHEN x < lo + k * (hi - lo) / 40.0 THEN k - 1
+                                      WHEN x >= lo + (k + 1) * (hi - lo) / 40.0 THEN k + 1 ELSE k END, 0), 39) AS bin
+           FROM guess),
+counts AS (SELECT column_name, bin, count(*) AS n FROM binned GROUP BY ALL)
+SELECT r.column_name, g.bin::INT AS bin, r.lo + g.bin * (r.hi - r.lo) / 40.0 AS lower,
+       r.lo + (g.bin + 1) * (r.hi - r.lo) / 40.0 AS upper, coalesce(c.n, 0)::BIGINT AS count
+FROM rng r CROSS JOIN (SELECT range AS bin FROM range(40)) g
+LEFT JOIN counts c ON c.column_name = r.column_name AND c.bin = g.bin"""

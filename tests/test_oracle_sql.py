@@ -31,6 +31,11 @@ CASES = {
     "sparse_column_report": (eda.sparse_column_report, eda.SPARSE_COLUMN_REPORT_SQL),
     "constant_columns": (eda.constant_matrix_columns, eda.CONSTANT_COLUMNS_SQL),
     "feature_column_catalog": (eda.feature_column_catalog, eda.FEATURE_COLUMN_CATALOG_SQL),
+    "correlation_matrix": (eda.matrix_correlations, eda.CORRELATION_MATRIX_SQL),
+    "target_correlation": (eda.target_correlation, eda.TARGET_CORRELATION_SQL),
+    "correlated_pairs": (eda.correlated_pairs, eda.CORRELATED_PAIRS_SQL),
+    "collinear_features": (eda.collinear_features, eda.COLLINEAR_FEATURES_SQL),
+    "numeric_histograms": (eda.numeric_histograms, eda.NUMERIC_HISTOGRAMS_SQL),
     "default_rate_by_segment": (eda.default_rate_by_segment, eda.DEFAULT_RATE_BY_SEGMENT_SQL),
     "stratified_split": (evaluation.stratified_split_job, evaluation.STRATIFIED_SPLIT_SQL),
     "class_weights": (evaluation.class_weight_table, evaluation.CLASS_WEIGHTS_SQL),
