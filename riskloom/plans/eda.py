@@ -373,7 +373,7 @@ FROM cols"""
 
 # Numeric feature-matrix values by applicant: kept application columns with their
 # fill values, then the history block columns; pos is the matrix column order.
-_MATRIX_NUMBERS_SQL = f"""{_MATRIX_CELLS_SQL},
+MATRIX_NUMBERS_SQL = f"""{_MATRIX_CELLS_SQL},
 fills AS ({IMPUTATION_VALUES_SQL}),
 app_cols AS (SELECT k.column_name, t.ordinal_position AS pos FROM kept k
              JOIN information_schema.columns t ON t.table_name = 'applications' AND t.column_name = k.column_name
@@ -393,7 +393,7 @@ nums AS (SELECT a.SK_ID_CURR AS id, e.key AS column_name,
          SELECT h.id, e.key, TRY_CAST(json_extract(e.value, '$') AS DOUBLE)
          FROM hist_k h, json_each(to_json(h)) e WHERE e.key <> 'id')"""
 
-_CORRELATIONS_SQL = f"""{_MATRIX_NUMBERS_SQL},
+_CORRELATIONS_SQL = f"""{MATRIX_NUMBERS_SQL},
 vals AS (SELECT * FROM nums WHERE x IS NOT NULL),
 stats AS (SELECT a.column_name AS col_a, b.column_name AS col_b, count(*) AS n, corr(a.x, b.x) AS r,
                  var_pop(a.x) AS va, var_pop(b.x) AS vb, avg(a.x * a.x) AS qa, avg(b.x * b.x) AS qb
@@ -419,7 +419,7 @@ SELECT col_b AS column_name, arg_min(col_a, pos_a) AS partner, arg_min(r, pos_a)
 FROM corrs WHERE pos_a < pos_b AND abs(r) > 0.85 AND col_a <> 'TARGET' AND col_b <> 'TARGET'
 GROUP BY col_b"""
 
-NUMERIC_HISTOGRAMS_SQL = f"""WITH {_MATRIX_NUMBERS_SQL},
+NUMERIC_HISTOGRAMS_SQL = f"""WITH {MATRIX_NUMBERS_SQL},
 vals AS (SELECT column_name, x FROM nums WHERE x IS NOT NULL AND column_name <> 'TARGET'),
 rng AS (SELECT column_name, CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
                CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM vals GROUP BY column_name),

@@ -10,6 +10,7 @@ from riskloom.operators import decide as dc
 from riskloom.operators.clean import numeric_columns, string_columns
 from riskloom.operators.quantiles import exact_medians, modes, to_long
 from riskloom.operators.train import probability_column
+from riskloom.plans import eda
 from riskloom.plans.inputs import FEATURE_TABLES, KEY, LABEL, feature_matrix, table, table_paths
 from riskloom.plans.models import served_model
 from riskloom.sources.store import fingerprint, publish_table, stored_table
@@ -182,6 +183,19 @@ def serving_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored_table(spark, "serving_profile", key, lambda: default_profile(feature_matrix(spark, base_dir)))
 
 
+SERVING_DEFAULT_PROFILE_SQL = f"""WITH {eda.MATRIX_NUMBERS_SQL},
+feat AS (SELECT k.column_name, t.ordinal_position AS pos,
+                CASE WHEN k.data_type = 'VARCHAR' THEN 'categorical' ELSE 'numeric' END AS kind
+         FROM kept k JOIN information_schema.columns t ON t.table_name = 'applications' AND t.column_name = k.column_name
+         WHERE k.column_name NOT IN ('SK_ID_CURR', 'TARGET')
+         UNION ALL SELECT column_name, 100000 + i, 'numeric' FROM hist_names),
+med AS (SELECT column_name, median(x) AS number_value FROM nums GROUP BY column_name)
+SELECT row_number() OVER (ORDER BY f.pos)::INT AS position, f.column_name AS feature, f.kind,
+       CASE WHEN f.kind = 'numeric' THEN m.number_value END AS number_value,
+       CASE WHEN f.kind = 'categorical' THEN fl.fill_text END AS text_value
+FROM feat f LEFT JOIN med m USING (column_name) LEFT JOIN fills fl USING (column_name)"""
+
+
 def serving_default_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact medians and modes of the training feature matrix for completing requests."""
     return serving_profile(spark, base_dir)

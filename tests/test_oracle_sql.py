@@ -45,6 +45,7 @@ CASES = {
     "map_request_fields": (serving.map_request_fields, serving.MAP_REQUEST_FIELDS_SQL),
     "reason_codes": (serving.reason_codes, serving.REASON_CODES_SQL),
     "resolve_request_categories": (serving.resolve_request_categories, serving.RESOLVE_REQUEST_CATEGORIES_SQL),
+    "serving_default_profile": (serving.serving_default_profile, serving.SERVING_DEFAULT_PROFILE_SQL),
     "roc_curve": (evaluation.roc_curve, evaluation.ROC_CURVE_SQL),
     "roc_operating_points": (evaluation.roc_operating_points, evaluation.ROC_OPERATING_POINTS_SQL),
     "confusion_matrix": (evaluation.confusion_matrix, evaluation.CONFUSION_MATRIX_SQL),
