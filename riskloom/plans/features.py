@@ -288,6 +288,26 @@ def matrix_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return feature_matrix(spark, base_dir)
 
 
+def _duplicate_keys_sql(source: str) -> str:
+    return f"(SELECT count(*) FROM (SELECT SK_ID_CURR FROM {source} GROUP BY SK_ID_CURR HAVING count(*) > 1))"
+
+
+FEATURE_MATRIX_CHECK_SQL = f"""WITH b AS ({BUREAU_FEATURES_SQL}),
+p AS ({PREVIOUS_FEATURES_SQL}),
+pay AS ({PAYMENT_BALANCE_FEATURES_SQL}),
+m AS (SELECT a.SK_ID_CURR FROM applications a LEFT JOIN b USING (SK_ID_CURR) LEFT JOIN p USING (SK_ID_CURR)
+      LEFT JOIN pay USING (SK_ID_CURR)),
+checks AS (
+    SELECT 'bureau_features_key_unique' AS check_name, {_duplicate_keys_sql("b")} AS observed, 0 AS expected
+    UNION ALL SELECT 'previous_application_features_key_unique', {_duplicate_keys_sql("p")}, 0
+    UNION ALL SELECT 'payment_balance_features_key_unique', {_duplicate_keys_sql("pay")}, 0
+    UNION ALL SELECT 'matrix_key_unique', {_duplicate_keys_sql("m")}, 0
+    UNION ALL SELECT 'matrix_row_count', (SELECT count(*) FROM m) - (SELECT count(*) FROM applications), 0
+    UNION ALL SELECT 'matrix_has_target', (SELECT count(*) FROM information_schema.columns
+                                           WHERE table_name = 'applications' AND column_name = 'TARGET'), 1)
+SELECT check_name, observed::BIGINT AS observed, observed = expected AS passed FROM checks"""
+
+
 def feature_matrix_contract_check(spark: SparkSession, base_dir: str, strict: bool = True) -> DataFrame:
     """Unique keys in every block and in the matrix, unchanged row count, label present."""
     bureau, prev, pay = history_blocks(spark, base_dir)
