@@ -185,13 +185,17 @@ def credit_card_features(cards: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_loans(inst: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct loans per applicant with exact row counts.
-
-    A HyperLogLog++ sketch per key merges map-side, so a very hot applicant needs
-    no exchange on (applicant, loan) as an exact distinct count does.
+def distinct_loan_counts(inst: DataFrame) -> DataFrame:
+    """Distinct previous loans (non-NULL SK_ID_PREV) and rows per applicant, exactly.
+
+    Two partial aggregations: first per (applicant, loan), then per applicant.
+    Each combines map-side, so a hot applicant or loan sends one small row per
+    (applicant, loan) and partition, far less than a HyperLogLog++ buffer per
+    applicant and partition (about 13 KB at 1% error), and the count is exact:
+    sketches can merge two of a handful of loans into one register.
     """
-    return inst.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
-        F.approx_count_distinct("SK_ID_PREV", rsd).cast("long").alias("loans"),
-        F.count(F.lit(1)).alias("rows"),
+    pairs = inst.where(F.col(KEY).isNotNull()).groupBy(KEY, "SK_ID_PREV").agg(F.count(F.lit(1)).alias("_rows"))
+    return pairs.groupBy(KEY).agg(
+        F.count("SK_ID_PREV").alias("loans"),
+        F.sum("_rows").cast("long").alias("rows"),
     )

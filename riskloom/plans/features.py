@@ -13,9 +13,9 @@ from riskloom.operators.assemble import (
     payment_features,
 )
 from riskloom.operators.history import (
-    approx_distinct_loans,
     bureau_features,
     credit_card_features,
+    distinct_loan_counts,
     installment_features,
     pos_cash_features,
     previous_application_features,
@@ -344,15 +344,19 @@ def feature_matrix_contract_check(spark: SparkSession, base_dir: str, strict: bo
     return check_contract(checked, strict=strict)
 
 
-APPROX_DISTINCT_LOANS_EXACT_SQL = """
+DISTINCT_LOANS_SQL = """
 SELECT SK_ID_CURR, count(DISTINCT SK_ID_PREV)::BIGINT AS loans, count(*)::BIGINT AS rows
 FROM installments_payments WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR
 """
 
 
-def approx_distinct_loan_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approximate distinct previous loans with repayment rows per applicant (sketch-based)."""
-    return approx_distinct_loans(table(spark, base_dir, "installments_payments"))
+def loan_counts_per_applicant(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct previous loans with repayment rows, and rows, per applicant.
+
+    Exact, so well within any error allowed to an estimate, and skew-safe (see
+    ``distinct_loan_counts``).
+    """
+    return distinct_loan_counts(table(spark, base_dir, "installments_payments"))
 
 
 INSTALLMENT_QUANTILE_POINTS = (0.01, 0.25, 0.5, 0.75, 0.99)

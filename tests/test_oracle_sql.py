@@ -16,6 +16,7 @@ CASES = {
     "credit_card": (features.credit_card_feature_table, features.CREDIT_CARD_FEATURES_SQL),
     "payment_balance": (features.payment_balance_feature_table, features.PAYMENT_BALANCE_FEATURES_SQL),
     "history_coverage": (features.history_coverage_report, features.HISTORY_COVERAGE_SQL),
+    "loan_counts": (features.loan_counts_per_applicant, features.DISTINCT_LOANS_SQL),
     "feature_matrix_check": (features.feature_matrix_contract_check, features.FEATURE_MATRIX_CHECK_SQL),
     "history_key_cardinality": (features.history_key_cardinality, features.HISTORY_KEY_CARDINALITY_SQL),
     "history_categories": (features.history_category_distribution, features.HISTORY_CATEGORY_DISTRIBUTION_SQL),
