@@ -36,3 +36,22 @@ def test_approx_installment_quantiles_rank_bounds(spark, request, folder):
         lo, hi = np.searchsorted(v, row.value, "left"), np.searchsorted(v, row.value, "right")
         assert hi > lo, "value is not a value of the column"
         assert lo - 0.01 * len(v) <= row.p * len(v) <= hi + 0.01 * len(v)
+
+
+def test_approx_serving_profile_within_rank_bounds(spark, small_dir):
+    from riskloom.plans import inputs, serving
+
+    got = serving.approx_serving_profile(spark, small_dir).toPandas().sort_values("position").set_index("feature")
+    exact = serving.serving_default_profile(spark, small_dir).toPandas().sort_values("position").set_index("feature")
+    matrix = inputs.feature_matrix(spark, small_dir).toPandas()
+    assert list(got.index) == list(exact.index)
+    assert (got.position == exact.position).all() and (got.kind == exact.kind).all()
+    assert got.text_value.fillna("<none>").equals(exact.text_value.fillna("<none>"))
+    for feature, row in got[got.kind == "numeric"].iterrows():
+        v = np.sort(matrix[feature].dropna().to_numpy(dtype=float))
+        if len(v) == 0:
+            assert pd.isna(row.number_value)
+            continue
+        lo, hi = np.searchsorted(v, row.number_value, "left"), np.searchsorted(v, row.number_value, "right")
+        assert hi > lo, feature
+        assert lo - 0.001 * len(v) <= len(v) / 2 <= hi + 0.001 * len(v), feature
