@@ -22,3 +22,17 @@ def test_importance_ranks_descend(spark, tiny_dir):
     imp = explain.shap_importance(spark, tiny_dir).toPandas().sort_values("rank")
     assert list(imp["rank"]) == list(range(1, len(imp) + 1))
     assert (np.diff(imp.mean_abs_phi.to_numpy()) <= 1e-15).all()
+
+
+def test_waterfall_ends_at_the_margin(spark, tiny_dir):
+    phi = explain.shap_values(spark, tiny_dir)
+    ids = phi.select("SK_ID_CURR").distinct()
+    steps = explain.waterfall(phi, ids, k=5).toPandas()
+    pdf = phi.toPandas()
+    margin = pdf.groupby("SK_ID_CURR").phi.sum() + pdf.groupby("SK_ID_CURR").base_value.first()
+    last = steps.sort_values("position").groupby("SK_ID_CURR").last()
+    assert np.allclose(last.running_total.to_numpy(), margin.loc[last.index].to_numpy(), atol=1e-9)
+    # Base value first, five largest contributions, then the rest in one row.
+    assert set(steps.position) == set(range(0, 7))
+    assert (steps[steps.position == 0].feature == "base value").all()
+    assert (steps[steps.position == 6].feature == "other features").all()
