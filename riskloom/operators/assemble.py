@@ -53,10 +53,10 @@ def history_coverage(apps: DataFrame, histories: dict[str, DataFrame]) -> DataFr
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    total = keys.agg(F.count(F.lit(1)).alias("applicants"))
-    return union.crossJoin(total).select(
+    applicants = keys.count()
+    return union.select(
         "history_table",
-        "applicants",
+        F.lit(applicants).cast("long").alias("applicants"),
         "with_history",
         (F.lit(100.0) * F.col("with_history") / F.col("applicants")).alias("pct_with_history"),
     )

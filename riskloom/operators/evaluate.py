@@ -44,10 +44,12 @@ def roc_curve(scored: DataFrame, label: str = "label", score: str = "score", dro
     """(threshold, fpr, tpr) from +Infinity down to the lowest score; collinear inner points dropped."""
     d = score_counts(scored, label, score).withColumn("_one", F.lit(1).cast("long"))
     c = running_sums(d, [score], ["pos", "neg", "_one"])
-    tot = d.agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"), F.count(F.lit(1)).alias("_D"))
+    tot = d.agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"), F.count(F.lit(1)).alias("_D")).first()
     c = c.withColumn("_i", F.col("cum__one") - 1)
     below = c.select((F.col("_i") + 1).alias("_i"), F.col("pos").alias("_pos_lo"), F.col("neg").alias("_neg_lo"))
-    j = c.join(below, "_i", "left").crossJoin(tot)
+    j = c.join(below, "_i", "left").select(
+        "*", F.lit(tot["_P"] or 0).alias("_P"), F.lit(tot["_N"] or 0).alias("_N"), F.lit(tot["_D"]).alias("_D")
+    )
     tp = F.col("_P") - F.col("cum_pos") + F.col("pos")
     fp = F.col("_N") - F.col("cum_neg") + F.col("neg")
     keep = (
@@ -62,7 +64,9 @@ def roc_curve(scored: DataFrame, label: str = "label", score: str = "score", dro
         F.try_divide(fp.cast("double"), F.col("_N")).alias("fpr"),
         F.try_divide(tp.cast("double"), F.col("_P")).alias("tpr"),
     )
-    origin = tot.select(F.lit(float("inf")).alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
+    origin = scored.sparkSession.range(1).select(
+        F.lit(float("inf")).alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr")
+    )
     return origin.unionByName(curve)
 
 
@@ -144,9 +148,11 @@ def unit_economics(df: DataFrame, amount: str = "AMT_CREDIT", margin: float = 0.
 
 def cost_curve(scored: DataFrame, economics: DataFrame, grid: Sequence[float], label: str = "label", score: str = "score") -> DataFrame:
     """Cost of rejected good loans and accepted defaults, in millions, per cut-off."""
-    c = confusion_counts(scored, grid, label, score).crossJoin(economics.select("avg_loan", "margin", "loss_rate"))
-    cfp = F.col("fp") * F.col("avg_loan") * F.col("margin") / 1e6
-    cfn = F.col("fn") * F.col("avg_loan") * F.col("loss_rate") / 1e6
+    econ = economics.select("avg_loan", "margin", "loss_rate").first()
+    c = confusion_counts(scored, grid, label, score)
+    avg_loan = F.lit(econ["avg_loan"]).cast("double")
+    cfp = F.col("fp") * avg_loan * F.lit(econ["margin"]) / 1e6
+    cfn = F.col("fn") * avg_loan * F.lit(econ["loss_rate"]) / 1e6
     return c.select("threshold", "fp", "fn", cfp.alias("cost_fp_millions"), cfn.alias("cost_fn_millions"),
                     (cfp + cfn).alias("total_cost_millions"))
 

@@ -83,10 +83,10 @@ def value_distribution(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def class_balance(df: DataFrame, label: str = "TARGET") -> DataFrame:
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("count"))
-    total = df.agg(F.count(F.lit(1)).alias("_n"))
-    return counts.crossJoin(total).select(
-        label, "count", (F.col("count") / F.col("_n")).alias("share")
-    ).withColumn("pct", F.lit(100.0) * F.col("share"))
+    total = F.sum("count").over(Window.partitionBy())
+    return counts.select(label, "count", (F.col("count") / total).alias("share")).withColumn(
+        "pct", F.lit(100.0) * F.col("share")
+    )
 
 
 def missing_summary(df: DataFrame) -> DataFrame:

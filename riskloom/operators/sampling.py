@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import uniform_hash
@@ -61,12 +61,15 @@ def sample_rows(df: DataFrame, key: str, n: int = 5000, seed: int = 42) -> DataF
 def class_weights(df: DataFrame, label: str = "TARGET") -> DataFrame:
     """(label, rows, balanced_weight, positive_weight) from class counts."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
-    tot = counts.agg(
-        F.sum("rows").alias("_n"),
-        F.sum(F.when(F.col(label) == 0, F.col("rows"))).alias("_neg"),
-        F.sum(F.when(F.col(label) == 1, F.col("rows"))).alias("_pos"),
+    # One row per class, so the totals are windows over a tiny table.
+    every = Window.partitionBy()
+    tot = counts.select(
+        "*",
+        F.sum("rows").over(every).alias("_n"),
+        F.sum(F.when(F.col(label) == 0, F.col("rows"))).over(every).alias("_neg"),
+        F.sum(F.when(F.col(label) == 1, F.col("rows"))).over(every).alias("_pos"),
     )
-    return counts.crossJoin(tot).select(
+    return tot.select(
         F.col(label).cast("int").alias(label),
         "rows",
         (F.col("_n") / (F.lit(2) * F.col("rows"))).alias("balanced_weight"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.assemble import (
@@ -243,9 +243,8 @@ def history_key_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
     parts = []
     for t in HISTORY_TABLES:
         df = table(spark, base_dir, t).select(KEY)
-        rows = df.agg(F.count(F.lit(1)).alias("rows"))
-        keys = df.where(F.col(KEY).isNotNull()).distinct().agg(F.count(F.lit(1)).alias("distinct_keys"))
-        parts.append(rows.crossJoin(keys).select(F.lit(t).alias("history_table"), "rows", "distinct_keys"))
+        counts = df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(KEY).alias("distinct_keys"))
+        parts.append(counts.select(F.lit(t).alias("history_table"), "rows", "distinct_keys"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -272,10 +271,11 @@ def history_category_distribution(spark: SparkSession, base_dir: str) -> DataFra
     for t, c in HISTORY_CATEGORIES:
         df = table(spark, base_dir, t)
         counts = df.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("count"))
-        total = df.agg(F.count(c).alias("_total"))
-        parts.append(counts.crossJoin(total).select(
+        # One row per category value, so the total is a window over a small table.
+        total = F.sum("count").over(Window.partitionBy())
+        parts.append(counts.select(
             F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "value", "count",
-            (F.lit(100.0) * F.col("count") / F.col("_total")).alias("pct"),
+            (F.lit(100.0) * F.col("count") / total).alias("pct"),
         ))
     out = parts[0]
     for p in parts[1:]:
@@ -324,9 +324,9 @@ def feature_matrix_contract_check(spark: SparkSession, base_dir: str, strict: bo
         dup_count(prev, "previous_application_features_key_unique"),
         dup_count(pay, "payment_balance_features_key_unique"),
         dup_count(matrix, "matrix_key_unique"),
-        matrix.agg(F.count(F.lit(1)).alias("_m")).crossJoin(apps.agg(F.count(F.lit(1)).alias("_a"))).select(
-            F.lit("matrix_row_count").alias("check_name"), (F.col("_m") - F.col("_a")).alias("observed")
-        ),
+        matrix.select(F.lit(1).alias("_s")).unionByName(apps.select(F.lit(-1).alias("_s"))).agg(
+            F.coalesce(F.sum("_s"), F.lit(0)).cast("long").alias("observed")
+        ).select(F.lit("matrix_row_count").alias("check_name"), "observed"),
     ]
     has_target = 1 if LABEL in matrix.columns else 0
     parts.append(spark.range(1).select(F.lit("matrix_has_target").alias("check_name"), F.lit(has_target).cast("long").alias("observed")))

@@ -222,9 +222,9 @@ def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
         rows.append((name, meta.extra.get("train_auc"), meta.extra.get("test_auc"),
                      sizes.get("train", 0), sizes.get("test", 0)))
     df = spark.createDataFrame(rows, "model string, train_auc double, test_auc double, train_rows long, test_rows long")
-    base = df.where(F.col("model") == "logistic_baseline").select(F.col("test_auc").alias("_b"))
-    lift = F.col("test_auc") - F.col("_b")
-    return df.crossJoin(base).select(
+    baseline = next(r[2] for r in rows if r[0] == "logistic_baseline")
+    lift = F.col("test_auc") - F.lit(baseline).cast("double")
+    return df.select(
         "model", "train_auc", "test_auc", "train_rows", "test_rows", lift.alias("lift"),
-        F.try_divide(F.lit(100.0) * lift, F.col("_b")).alias("lift_pct"), (F.col("test_auc") >= 0.75).alias("meets_target"),
+        F.try_divide(F.lit(100.0) * lift, F.lit(baseline).cast("double")).alias("lift_pct"), (F.col("test_auc") >= 0.75).alias("meets_target"),
     )
