@@ -27,9 +27,12 @@ def lines_of(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
-def _line_hash(line: Column) -> Column:
+def _line_key(line: Column) -> Column:
+    return F.translate(F.btrim(line, F.lit(BLANKS)), UPPER, LOWER)
+
+
+def _key_hash(key: Column) -> Column:
     """Two hashes of a line's key; NULL for keys that are too short to count."""
-    key = F.translate(F.btrim(line, F.lit(BLANKS)), UPPER, LOWER)
     return F.when(F.char_length(key) >= MIN_CHARS, F.struct(F.xxhash64(key).alias("a"), F.xxhash64(F.lit(1), key).alias("b")))
 
 
@@ -38,7 +41,8 @@ def drop_frequent_lines(docs: DataFrame, text: str = "text", min_documents: int
     whole = F.struct(*[docs[c] for c in docs.columns]).alias("document")
     rows = docs.select(whole, docs[text].alias("text"))
     name = F.struct(F.xxhash64("document").alias("a"), F.xxhash64(F.lit(1), "document").alias("b"))
-    hashed = rows.select(name.alias("name"), F.transform(lines_of(F.col("text")), _line_hash).alias("hashes"))
+    keys = F.transform(lines_of(F.col("text")), _line_key)
+    hashed = stage(rows.select(name.alias("name"), F.transform(keys, _key_hash).alias("hashes")), "line-hashes")
     frequent = (
         hashed.select(F.explode(F.array_distinct("hashes")).alias("hash"))
         .filter("hash IS NOT NULL")
