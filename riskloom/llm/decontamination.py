@@ -30,7 +30,7 @@ from riskloom.llm.staging import read_documents, read_text_table, stage
 from riskloom.llm.text import ALPHANUMERIC, positions_in, split_words, text_slices
 
 WINDOW_WORDS = 13
-SHARD_WORDS = 2_500_000
+SHARD_WORDS = 1_500_000
 BLOCK_CHARS = 8 << 20
 
 SHARD_SCHEMA = "keys binary, known binary, offsets binary, terms binary, limits binary, positions binary"
