@@ -11,7 +11,8 @@ words that starts at a multiple of ``BLOCK`` in its document. So:
    Overlapping matches add up to the maximal repeated passages.
 3. Removal: words under a matched window go, except in its first document.
 
-Hashes are dealt to ranges and travel as packed arrays. A range only remembers
+Hashes are dealt to ranges, one for every ``RANGE_BYTES`` of text so that the
+index of a range fits a task, and travel as packed arrays. A range only remembers
 the first and last document of a hash, so a passage shared by any number of
 documents costs one entry per document, never a pair.
 
@@ -36,7 +37,9 @@ from riskloom.llm.vocabulary import binary_column
 
 WINDOW = 50
 BLOCK = 25
-PACK_WORDS = 2_000_000
+PACK_WORDS = 1_000_000
+RANGE_BYTES = 64 << 20
+MIN_RANGES = 16
 LAST_KEY = np.iinfo(np.int64).max
 ENTRY_SCHEMA = "range int, kind int, hashes binary, owners binary, counts binary"
 ANSWER_SCHEMA = "owner long, hashes binary"
@@ -210,7 +213,8 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The key, ``n_words``, ``n_removed`` and the ``kept`` words of every text, joined by single spaces."""
-    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    ranges = max(MIN_RANGES, size // RANGE_BYTES)
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).withColumn("owner", F.coalesce("key", F.lit(LAST_KEY)))
     texts = rows.select("owner", "text")
     hits = _exchange(texts.mapInArrow(_anchors(ranges), ENTRY_SCHEMA), False, "anchor-hits")
