@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +36,12 @@ ROUNDS = 8
 STRETCH = 64
 PRIOR = 2000.0
 PSEUDO = 0.1
-BLOCK_WORDS = 2_500_000
+BLOCK_WORDS = 1_000_000
 SLICES = 64
 END_HASH = np.uint64(0)
 END, UNKNOWN, PADDING = CLASSES, CLASSES + 1, CLASSES + 2
 
-BLOCK_SCHEMA = "block string, doc_ids binary, held_out binary, offsets binary, words binary, vocabulary binary"
+BLOCK_SCHEMA = "block long, doc_ids binary, held_out binary, offsets binary, words binary, vocabulary binary"
 COUNT_SCHEMA = "slice int, counts binary"
 
 
@@ -64,19 +65,18 @@ def _block(parts: list[tuple]) -> pa.RecordBatch:
     ids, held, counts, hashes = (np.concatenate(x) for x in zip(*parts))
     vocabulary, words = np.unique(hashes, return_inverse=True)
     offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
-    name = f"{hash_name(ids, hashes)}"
     columns = [ids, held, offsets, words.astype(np.int32), vocabulary]
     return pa.RecordBatch.from_arrays(
-        [pa.array([name])] + [pa.array([c.tobytes()], pa.binary()) for c in columns],
+        [pa.array([block_name(ids, hashes)])] + [pa.array([c.tobytes()], pa.binary()) for c in columns],
         names=["block", "doc_ids", "held_out", "offsets", "words", "vocabulary"],
     )
 
 
-def hash_name(ids: np.ndarray, hashes: np.ndarray) -> str:
-    """A name that a repeated task gives its block again; ids tell equal texts apart."""
-    import hashlib
-
-    return hashlib.blake2b(ids.tobytes() + hashes.tobytes(), digest_size=12).hexdigest()
+def block_name(ids: np.ndarray, hashes: np.ndarray) -> int:
+    """A number that a repeated task gives its block again; ids tell equal texts apart."""
+    digest = blake2b(ids.tobytes(), digest_size=8)
+    digest.update(hashes.tobytes())
+    return int.from_bytes(digest.digest(), "little", signed=True)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +105,7 @@ def _vocabularies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 cut = slice(at, at + (1 << 17))
                 hashes = vocabulary[cut].view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["block"]] * len(hashes)), pa.array(hashes), pa.array(counts[cut])],
+                    [pa.array(np.full(len(hashes), row["block"])), pa.array(hashes), pa.array(counts[cut])],
                     names=["block", "word", "n"],
                 )
 
@@ -278,7 +278,7 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", folds:
     rows = docs.select(F.col(key).cast("long").alias("row"), F.col(text).alias("text"), F.coalesce(fold == 0, F.lit(False)).alias("held_out"))
     blocks = stage(rows.mapInArrow(_blocks, BLOCK_SCHEMA), "word-blocks")
     vocabularies = stage(
-        blocks.select("block", "held_out", "offsets", "words", "vocabulary").mapInArrow(_vocabularies, "block string, word long, n long"),
+        blocks.select("block", "held_out", "offsets", "words", "vocabulary").mapInArrow(_vocabularies, "block long, word long, n long"),
         "block-vocabularies",
     )
     counts = stage(vocabularies.filter("n > 0").groupBy("word").agg(F.sum("n").alias("total")), "word-counts")
