@@ -30,7 +30,7 @@ from riskloom.llm.text import text_bytes, text_slices
 from riskloom.llm.vocabulary import binary_column, encode_fragments, load_tokenizer, special_tokens, tokenizer_text
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def byte_letters() -> dict[str, int]:
