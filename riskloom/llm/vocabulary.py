@@ -8,11 +8,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from riskloom.llm.text import positions_in
 
 GROUP = 512
+CACHED_PIECES = 400_000
+
+_encoded: dict[str, tuple[pa.Array, np.ndarray, np.ndarray]] = {}
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
@@ -65,6 +69,25 @@ def encode_pieces(text: str, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]
     return ids, starts
 
 
+def encode_distinct(text: str, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids and starts of a table of pieces, and the place of each given piece in it.
+
+    The worker keeps the first ``CACHED_PIECES`` pieces it meets, so frequent ones are encoded once.
+    """
+    known, ids, starts = _encoded.get(text, (pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(1, np.int64)))
+    found = pc.index_in(pieces, value_set=known)
+    missing = found.is_null().to_numpy(zero_copy_only=False)
+    places = found.fill_null(0).to_numpy().astype(np.int64)
+    places[missing] = len(known) + np.arange(missing.sum())
+    fresh = pieces.filter(pa.array(missing))
+    fresh_ids, fresh_starts = encode_pieces(text, fresh.to_pylist())
+    starts = np.concatenate([starts, fresh_starts[1:] + len(ids)])
+    ids = np.concatenate([ids, fresh_ids])
+    if len(fresh) and len(known) + len(fresh) <= CACHED_PIECES:
+        _encoded[text] = pa.concat_arrays([known, fresh]), ids, starts
+    return ids, starts, places
+
+
 def encode_fragments(text: str, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Encode ``data`` cut at ``cuts`` (first and last included): all ids, and the ids before each cut.
 
@@ -75,8 +98,8 @@ def encode_fragments(text: str, data: np.ndarray, cuts: np.ndarray) -> tuple[np.
     fragments = pa.Array.from_buffers(
         pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
     ).dictionary_encode()
-    ids, starts = encode_pieces(text, fragments.dictionary.to_pylist())
-    which = fragments.indices.to_numpy()
+    ids, starts, places = encode_distinct(text, fragments.dictionary)
+    which = places[fragments.indices.to_numpy()]
     counts = np.diff(starts)[which]
     return ids[np.repeat(starts[:-1][which], counts) + positions_in(counts)], np.concatenate([[0], np.cumsum(counts)])
 
