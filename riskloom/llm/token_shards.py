@@ -35,6 +35,7 @@ END_ID = 1
 SHARD_BYTES = 8 << 20
 SLICE_BYTES = 4 << 20
 BUCKET_KEYS = 4
+TRIES = 128
 NO_KEY = np.iinfo(np.int64).min
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -85,14 +86,13 @@ def build_index(keys: np.ndarray, entries: np.ndarray) -> PerfectIndex:
         if len(own) < 2:
             singles += [(bucket, own[0])] if len(own) else []
             continue
-        move = 0
-        while True:
-            at = _slots(hashes[own], move, size)
-            if not taken[at].any() and len(np.unique(at)) == len(at):
-                break
-            move += 1
-        moves[bucket], slots[own] = move, at
-        taken[at] = True
+        tries, good = np.arange(TRIES), []
+        while not len(good):
+            at = _slots(hashes[own], tries[:, None], size)
+            good = np.flatnonzero(~taken[at].any(1) & (np.diff(np.sort(at, 1), axis=1) > 0).all(1))
+            tries += TRIES
+        moves[bucket], slots[own] = tries[good[0]] - TRIES, at[good[0]]
+        taken[slots[own]] = True
     for (bucket, key), slot in zip(singles, np.flatnonzero(~taken)):
         moves[bucket], slots[key] = -slot - 1, slot
     placed, prints = np.zeros(size, np.int64), np.zeros(size, np.uint32)
