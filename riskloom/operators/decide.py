@@ -170,11 +170,14 @@ def decide(scored: DataFrame, t: float = APPROVAL_THRESHOLD, probability: str =
 
 def complete_features(mapped: DataFrame, profile: dict[str, object], columns: Sequence[str], types: dict[str, str],
                       keep: Sequence[str] = ()) -> DataFrame:
-    """Every model column: request values where given, else the profile default, in training order."""
+    """Every model column: request values where given, else the profile default, in training order.
+
+    A numeric default stays a double, as the median of whole numbers may lie between two of them.
+    """
     cols = [F.col(k) for k in keep]
     for c in columns:
         if c in mapped.columns and c not in keep:
             cols.append(F.col(c).cast(types[c]).alias(c))
         elif c not in keep:
-            cols.append(F.lit(profile.get(c)).cast(types[c]).alias(c))
+            cols.append(F.lit(profile.get(c)).cast("string" if types[c] == "string" else "double").alias(c))
     return mapped.select(*cols)

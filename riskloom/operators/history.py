@@ -17,14 +17,11 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import category_column_name, late_flag, payment_delay, safe_ratio
 
 KEY = "SK_ID_CURR"
-MAX_CATEGORIES = 10_000
 
 
-def observed_categories(df: DataFrame, col: str, limit: int = MAX_CATEGORIES) -> list[str]:
-    """Sorted distinct non-NULL values of a category column (bounded by ``limit``)."""
-    rows = df.where(F.col(col).isNotNull()).select(col).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{col} has more than {limit} categories; pass the values explicitly")
+def observed_categories(df: DataFrame, col: str) -> list[str]:
+    """Sorted distinct non-NULL values of a category column; each becomes an output column."""
+    rows = df.where(F.col(col).isNotNull()).select(col).distinct().collect()
     values = sorted(r[0] for r in rows)
     names = [category_column_name("", v) for v in values]
     if len(set(names)) != len(names):

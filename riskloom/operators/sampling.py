@@ -54,8 +54,7 @@ def stratified_split(df: DataFrame, key: str, label: str, test: float = 0.2, see
 def sample_rows(df: DataFrame, key: str, n: int = 5000, seed: int = 42) -> DataFrame:
     """Exactly min(n, rows) distinct rows, drawn without replacement by a seeded key hash."""
     staged = df.withColumn("_u", uniform_hash(key, f"sample:{seed}"))
-    ranked = row_ranks(staged, ["_u", key])
-    return ranked.where(F.col("rank0") < n).drop("_u", "rank0")
+    return staged.orderBy("_u", key).limit(n).drop("_u")
 
 
 def class_weights(df: DataFrame, label: str = "TARGET") -> DataFrame:

@@ -158,7 +158,7 @@ def prune_and_retrain(spark: SparkSession, base_dir: str, q: float = 0.3, sample
     matrix = feature_matrix(spark, base_dir)
     train_ids = split_table(spark, base_dir).where(F.col("split") == "train").select(KEY, LABEL)
     sample = sample_rows(train_ids, KEY, sample_size, SEED).select(KEY)
-    key = fingerprint(spark, table_paths(base_dir, FEATURE_TABLES), "prune-attr-v1", q)
+    key = fingerprint(spark, table_paths(base_dir, FEATURE_TABLES), "prune-attr-v2", q, sample_size)
     phi = stored_table(spark, "prune_attributions", key,
                        lambda: attributions_for(spark, pipe, meta, folder, matrix.join(sample, KEY)))
     imp = mean_abs_importance(phi)

@@ -26,7 +26,8 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def table_paths(base_dir: str, names) -> list[str]:
-    return [f"{base_dir.rstrip('/')}/{n}.parquet" for n in names]
+    """Both files a table may be stored in, so that a change of either gives a new fingerprint."""
+    return [f"{base_dir.rstrip('/')}/{n}.{kind}" for n in names for kind in ("parquet", "csv")]
 
 
 def history_blocks(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

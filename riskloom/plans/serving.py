@@ -16,14 +16,11 @@ from riskloom.plans.models import served_model
 from riskloom.sources.store import fingerprint, publish_table, stored_table
 
 REQUEST_KEY = "request_id"
-MAX_DOMAIN = 10_000
 
 
-def sorted_domain(df: DataFrame, col: str, limit: int = MAX_DOMAIN) -> list[str]:
-    """Sorted distinct non-NULL values of a category column (a bounded domain)."""
-    rows = df.where(F.col(col).isNotNull()).select(col).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{col} has more than {limit} values and is not a category")
+def sorted_domain(df: DataFrame, col: str) -> list[str]:
+    """Sorted distinct non-NULL values of a category column."""
+    rows = df.where(F.col(col).isNotNull()).select(col).distinct().collect()
     return sorted(r[0] for r in rows)
 
 

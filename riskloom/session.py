@@ -52,9 +52,11 @@ def workspace(spark: SparkSession) -> str:
     its checkpoint folder.
     """
     conf = spark.conf.get(WORKSPACE_CONF, None)
+    sc = spark.sparkContext
     if conf:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(f"{conf.rstrip('/')}/checkpoints")
         return conf.rstrip("/")
-    sc = spark.sparkContext
     ckpt = sc.getCheckpointDir()
     if ckpt:
         return ckpt.rstrip("/")

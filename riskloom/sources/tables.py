@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskloom.sources.store import path_exists
+
 # Tokens read as missing in CSV input (pandas' default NA tokens).
 NA_TOKENS = [
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
@@ -95,7 +97,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<base_dir>/<name>.parquet`` (or ``.csv``)."""
     parquet = os.path.join(base_dir, f"{name}.parquet")
-    if os.path.exists(parquet) or "://" in base_dir:
+    if path_exists(spark, parquet):
         return read_table(spark, parquet)
     return read_table(spark, os.path.join(base_dir, f"{name}.csv"))
 
