@@ -10,21 +10,32 @@ fit, so the fitted model does not depend on how the input files were laid out.
 from __future__ import annotations
 
 import json
+import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import uniform_hash
+from riskloom.operators.evaluate import roc_auc
 from riskloom.operators.quantiles import exact_medians, modes, to_long
-from riskloom.operators.trees import early_stop, leaf_values, node_table, staged_auc
+from riskloom.operators.trees import early_stop
+from riskloom.session import workspace
 from riskloom.sources.store import read_text, write_marker, write_text
 
 KEY = "SK_ID_CURR"
 LABEL = "TARGET"
+MIN_PARTITIONS = 8
+ROWS_PER_PARTITION = 50_000
+ROUNDS_PER_BLOCK = 10
+ROUNDS_PER_DRAW = 5
 
 
 def _q(c: str) -> str:
@@ -39,10 +50,13 @@ def _lit(v) -> str:
     return repr(float(v)) + "D"
 
 
-def stable_partitioning(df: DataFrame, key: str = KEY, partitions: int | None = None) -> DataFrame:
-    """Hash-partition by key and sort inside partitions: a layout-independent training input."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartition(n, key).sortWithinPartitions(key)
+def stable_partitioning(df: DataFrame, key: str = KEY) -> DataFrame:
+    """Hash-partition by key and sort inside partitions.
+
+    The number of partitions follows from the number of rows alone, so a fit
+    depends neither on the file layout nor on the session's shuffle settings.
+    """
+    return df.repartition(max(MIN_PARTITIONS, -(-df.count() // ROWS_PER_PARTITION)), key).sortWithinPartitions(key)
 
 
 def train_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
@@ -63,7 +77,10 @@ def train_modes(df: DataFrame, cols: Sequence[str]) -> dict[str, str | None]:
 
 @dataclass
 class BoostedPreset:
-    """Boosted-tree settings; ``max_depth`` 5 gives up to 32 leaves, close to a 31-leaf limit."""
+    """Boosted-tree settings; ``max_depth`` 5 allows up to 32 leaves.
+
+    Every leaf holds at least ``leaf_share`` of the curvature of the fit rows.
+    """
 
     name: str
     max_depth: int = 5
@@ -72,6 +89,7 @@ class BoostedPreset:
     feature_subset: str = "0.8"
     max_rounds: int = 1000
     patience: int = 50
+    leaf_share: float = 0.05
     weighting: str = "none"
     numeric_only: bool = False
     seed: int = 42
@@ -126,7 +144,7 @@ def boosted_prep(train: DataFrame, numeric: Sequence[str], categorical: Sequence
 
 def _weight_column(df: DataFrame, weighting: str, label: str) -> DataFrame:
     if weighting == "none":
-        return df
+        return df.withColumn("_w", F.lit(1.0))
     counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
     neg, pos = counts.get(0, 0), counts.get(1, 0)
     ratio = float(neg) / pos if pos else 1.0
@@ -138,7 +156,53 @@ def _max_bins(prep_model: PipelineModel) -> int:
     for st in prep_model.stages:
         if hasattr(st, "labelsArray"):
             size = max([size] + [len(a) + 1 for a in st.labelsArray])
-    return max(32, size)
+    return max(64, size)
+
+
+def _with_margins(rows: DataFrame, trees: Sequence[DecisionTreeRegressionModel], step: float) -> DataFrame:
+    """Add ``margins``: the running margin after each of ``trees``, starting from ``margin``."""
+    total, margins = F.col("margin"), []
+    for i, tree in enumerate(trees):
+        rows = tree.setPredictionCol(f"_tree{i}").transform(rows)
+        total = total + F.lit(step) * F.col(f"_tree{i}")
+        margins.append(total)
+    return rows.withColumn("margins", F.array(*margins)).drop(*[f"_tree{i}" for i in range(len(trees))])
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("margin", F.element_at("margins", -1)).drop("margins")
+
+
+def _next_tree(rows: DataFrame, number: int, start: float, preset: BoostedPreset, max_bins: int, label: str):
+    """One regression tree on the log-loss at the current margins.
+
+    Splits and leaves are Newton steps: the target is gradient over curvature
+    and the row weight is the curvature. ``start`` is a constant margin that
+    this tree brings in (the class prior, for the first tree).
+    """
+    z = 2 * (F.col("margin") + F.lit(start))
+    p = 1 / (1 + F.exp(-z))
+    target = F.when(F.col(label) == 1, (1 + F.exp(-z)) / 2).otherwise(-(1 + F.exp(z)) / 2) + F.lit(start / preset.step)
+    drawn = rows
+    if preset.subsample < 1:
+        drawn = rows.where(uniform_hash(KEY, f"{preset.seed}-{(number - 1) // ROUNDS_PER_DRAW}") < preset.subsample)
+    forest = RandomForestRegressor(
+        labelCol="_target", weightCol="_curvature", numTrees=1, bootstrap=False, maxDepth=preset.max_depth, maxBins=max_bins,
+        minWeightFractionPerNode=preset.leaf_share, featureSubsetStrategy=preset.feature_subset, seed=preset.seed + number,
+    )
+    return forest.fit(drawn.select("features", target.alias("_target"), (F.col("_w") * p * (1 - p)).alias("_curvature"))).trees[0]
+
+
+def _as_classifier(trees: Sequence[DecisionTreeRegressionModel], step: float) -> GBTClassificationModel:
+    """Spark ML's boosted-tree model over the given trees, each weighted by the learning rate."""
+    context = SparkContext.getOrCreate()
+    jvm, new_array = context._jvm, context._gateway.new_array
+    members = new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, len(trees))
+    weights = new_array(jvm.double, len(trees))
+    for i, tree in enumerate(trees):
+        members[i], weights[i] = tree._java_obj, step
+    model = jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    return GBTClassificationModel._from_java(model(f"boosted_{uuid.uuid4().hex[:12]}", members, weights, trees[0].numFeatures, 2))
 
 
 def fit_boosted(
@@ -154,52 +218,50 @@ def fit_boosted(
 ) -> tuple[PipelineModel, BoostedMeta]:
     """Fit boosted trees, stopping once validation AUC has not improved for ``patience`` rounds.
 
-    MLlib has no AUC-based stopping and no warm start, so the ensemble is fitted
-    with a round budget that grows until the stopping round falls inside it;
-    each round's tree depends only on the seed and the round number, so a longer
-    fit repeats the shorter one's trees. The served model is refitted at the best
-    round and saved with its preprocessing.
+    The ensemble grows by one Spark ML regression tree a round. Fit and
+    validation rows carry their running margin, which is stored every
+    ``ROUNDS_PER_BLOCK`` rounds; the validation AUCs of those rounds come from
+    one aggregation. The model kept is the ensemble cut after its best round.
     """
+    workspace(spark)
     sentinels, stages = boosted_prep(fit_rows, numeric, categorical, features)
     prep = Pipeline(stages=stages).fit(fit_rows)
-    fit_data = stable_partitioning(_weight_column(prep.transform(fit_rows), preset.weighting, label)).select(
-        KEY, label, "features", *(["_w"] if preset.weighting != "none" else [])
-    )
-    fit_data = fit_data.persist()
-    valid_data = prep.transform(valid_rows).select(KEY, label, "features").persist()
     max_bins = _max_bins(prep)
 
-    def gbt(rounds: int) -> GBTClassifier:
-        g = GBTClassifier(
-            labelCol=label, featuresCol="features", maxDepth=preset.max_depth, maxIter=rounds,
-            stepSize=preset.step, subsamplingRate=preset.subsample, featureSubsetStrategy=preset.feature_subset,
-            seed=preset.seed, maxBins=max_bins, leafCol="leaves", checkpointInterval=10,
-        )
-        if preset.weighting != "none":
-            g.setWeightCol("_w")
-        return g
-
-    rounds = min(preset.max_rounds, max(2 * preset.patience, 20))
-    while True:
-        model = gbt(rounds).fit(fit_data)
-        path = f"{folder}/trace_{rounds}"
-        model.write().save(path)
-        lv = leaf_values(node_table(spark, path), list(model.treeWeights))
-        aucs = [(int(r["round"]), r["auc"]) for r in staged_auc(model.transform(valid_data), KEY, label, lv, rounds).collect()]
+    def prepared(rows: DataFrame) -> DataFrame:
+        ready = prep.transform(rows).select(KEY, label, "features", "_w", F.lit(0.0).alias("margin"))
+        return stable_partitioning(ready).checkpoint()
+
+    fit_data = prepared(_weight_column(fit_rows, preset.weighting, label)).persist()
+    valid_data = prepared(valid_rows.withColumn("_w", F.lit(1.0)))
+    mass = fit_data.agg(F.sum(F.when(F.col(label) == 1, F.col("_w"))).alias("pos"), F.sum(F.when(F.col(label) == 0, F.col("_w"))).alias("neg")).first()
+    prior = math.log(mass["pos"] / mass["neg"]) / 2 if mass["pos"] and mass["neg"] else 0.0
+
+    trees, aucs, best, last = [], [], 0, 0
+    while last - best < preset.patience and last < preset.max_rounds:
+        block: list[DecisionTreeRegressionModel] = []
+        for number in range(len(trees) + 1, min(len(trees) + ROUNDS_PER_BLOCK, preset.max_rounds) + 1):
+            current = fit_data
+            if block:
+                current = _latest(_with_margins(fit_data, block, preset.step))
+            block.append(_next_tree(current, number, prior if number == 1 else 0.0, preset, max_bins, label))
+        judged = _with_margins(valid_data, block, preset.step).checkpoint()
+        staged = judged.select(label, F.posexplode("margins").alias("round", "margin"))
+        found = {r["round"]: r["auc"] for r in roc_auc(staged, label, "margin", by=["round"]).select("round", "auc").collect()}
+        aucs += [(len(trees) + i + 1, found.get(i)) for i in range(len(block))]
+        trees += block
         best, last = early_stop(aucs, preset.patience, preset.max_rounds)
-        if last - best >= preset.patience or rounds >= preset.max_rounds:
-            break
-        rounds = min(preset.max_rounds, max(rounds + preset.patience, (best + preset.patience) * 3 // 2))
-    final = model if best == rounds else gbt(best).fit(fit_data)
+        moved = _latest(_with_margins(fit_data, block, preset.step)).checkpoint().persist()
+        fit_data.unpersist()
+        fit_data, valid_data = moved, _latest(judged)
+    fit_data.unpersist()
+    final = _as_classifier(trees[:best], preset.step)
     pipeline = PipelineModel(stages=[*prep.stages, final])
     pipeline.write().save(f"{folder}/pipeline")
     final.write().save(f"{folder}/gbt")
-    trace = [[r, a] for r, a in sorted(aucs) if r <= last]
-    meta = BoostedMeta(preset.name, list(numeric), list(categorical), list(features), sentinels, best, last,
-                       trace, list(final.treeWeights))
-    fit_data.unpersist()
-    valid_data.unpersist()
-    return pipeline, meta
+    trace = [[r, a] for r, a in aucs if r <= last]
+    return pipeline, BoostedMeta(preset.name, list(numeric), list(categorical), list(features), sentinels, best, last,
+                                 trace, list(final.treeWeights))
 
 
 def save_meta(spark: SparkSession, folder: str, meta) -> None:
@@ -212,10 +274,6 @@ def load_boosted(spark: SparkSession, folder: str) -> tuple[PipelineModel, Boost
     return PipelineModel.load(f"{folder}/pipeline"), meta
 
 
-def gbt_stage(pipeline: PipelineModel) -> GBTClassificationModel:
-    return pipeline.stages[-1]
-
-
 def probability_column(df: DataFrame, name: str = "probability") -> DataFrame:
     """Replace the probability vector by P(default) as a double."""
     from pyspark.ml.functions import vector_to_array
@@ -240,7 +298,7 @@ def fit_logistic_baseline(train: DataFrame, numeric: Sequence[str], categorical:
     regParam = 1 / n and no internal standardisation (the inputs are already scaled).
     """
     med = train_medians(train, numeric)
-    fills = [f"coalesce(CAST({_q(c)} AS DOUBLE), {_lit(med[c])}) AS {_q(c + '__f')}" for c in numeric]
+    fills = [f"coalesce(CAST({_q(c)} AS DOUBLE), {_lit(med[c] or 0.0)}) AS {_q(c + '__f')}" for c in numeric]
     fills += [f"coalesce({_q(c)}, 'Missing') AS {_q(c + '__s')}" for c in categorical]
     fill = SQLTransformer(statement=f"SELECT *, {', '.join(fills)} FROM __THIS__")
     stages: list = [fill]
@@ -275,8 +333,8 @@ def fit_logistic_balanced(train: DataFrame, numeric: Sequence[str], categorical:
     """Median and mode fill, one indicator per training category, class-balanced L2 logistic, C = 1."""
     med = train_medians(train, numeric)
     mod = train_modes(train, categorical)
-    fills = [f"coalesce(CAST({_q(c)} AS DOUBLE), {_lit(med[c])}) AS {_q(c + '__f')}" for c in numeric]
-    fills += [f"coalesce({_q(c)}, {_lit(mod[c])}) AS {_q(c + '__s')}" for c in categorical]
+    fills = [f"coalesce(CAST({_q(c)} AS DOUBLE), {_lit(med[c] or 0.0)}) AS {_q(c + '__f')}" for c in numeric]
+    fills += [f"coalesce({_q(c)}, {_lit(mod[c] or "Missing")}) AS {_q(c + '__s')}" for c in categorical]
     counts = {r[label]: r["count"] for r in train.groupBy(label).count().collect()}
     n = sum(counts.values())
     w = {k: n / (2.0 * v) for k, v in counts.items()}

@@ -1,8 +1,7 @@
 """Node tables of fitted MLlib boosted-tree models, and what is computed from them.
 
 A saved ``GBTClassificationModel`` stores its trees as Parquet rows
-(``treeID``, ``nodeData``); node ids are in pre-order and ``leafCol`` numbers
-the leaves of each tree in that order. The model margin is the weighted sum of
+(``treeID``, ``nodeData``) with node ids in pre-order. The model margin is the weighted sum of
 leaf predictions and the default probability is sigmoid(2 * margin), so the
 log-odds of a tree ensemble is 2 * margin. This module reads that layout in one
 place (``node_table``) so the rest of the library depends only on a plain table
@@ -14,12 +13,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.evaluate import roc_auc
-
 
 def node_table(spark: SparkSession, model_path: str) -> DataFrame:
     """(tree, id, value, cover, gain, left, right, feature, threshold, left_categories, num_categories)."""
@@ -40,38 +36,6 @@ def node_table(spark: SparkSession, model_path: str) -> DataFrame:
     )
 
 
-def leaf_values(nodes: DataFrame, weights: list[float]) -> DataFrame:
-    """(tree, leaf, value): leaf number as in ``leafCol`` and its weighted prediction."""
-    spark = nodes.sparkSession
-    w = spark.createDataFrame([(i, float(x)) for i, x in enumerate(weights)], "tree int, weight double")
-    leaves = nodes.where(F.col("left") < 0)
-    order = Window.partitionBy("tree").orderBy("id")
-    return leaves.join(F.broadcast(w), "tree").select(
-        "tree", (F.row_number().over(order) - 1).alias("leaf"), (F.col("value") * F.col("weight")).alias("value")
-    )
-
-
-def staged_margins(scored_leaves: DataFrame, key: str, label: str, leaf_table: DataFrame, rounds: int) -> DataFrame:
-    """(key, label, round, margin): margin of the ensemble truncated after each round.
-
-    The leaf table is bounded by rounds x leaves per tree and is broadcast; the
-    running sum is a window per row over at most ``rounds`` values.
-    """
-    x = scored_leaves.select(key, label, F.posexplode(vector_to_array("leaves")).alias("tree", "leaf")).where(
-        F.col("tree") < rounds
-    )
-    x = x.select(key, label, F.col("tree").cast("int").alias("tree"), F.col("leaf").cast("int").alias("leaf"))
-    joined = x.join(F.broadcast(leaf_table), ["tree", "leaf"])
-    w = Window.partitionBy(key).orderBy("tree").rowsBetween(Window.unboundedPreceding, 0)
-    return joined.select(key, label, (F.col("tree") + 1).alias("round"), F.sum("value").over(w).alias("margin"))
-
-
-def staged_auc(scored_leaves: DataFrame, key: str, label: str, leaf_table: DataFrame, rounds: int) -> DataFrame:
-    """(round, auc) of the truncated ensembles."""
-    m = staged_margins(scored_leaves, key, label, leaf_table, rounds)
-    return roc_auc(m, label, "margin", by=["round"]).select("round", "auc")
-
-
 def early_stop(aucs: list[tuple[int, float]], patience: int, max_rounds: int) -> tuple[int, int]:
     """(best, last): best round (earliest on ties) and the round at which training stops."""
     best, best_auc = 0, -np.inf

@@ -73,7 +73,7 @@ def _auc(df: DataFrame) -> float | None:
 def _boosted(spark: SparkSession, base_dir: str, preset_name: str, features: list[str] | None = None,
              tag: str = "") -> tuple[PipelineModel, BoostedMeta, str]:
     preset = PRESETS[preset_name]
-    key = fingerprint(spark, table_paths(base_dir, FEATURE_TABLES), "boosted-v1", preset_name, tag)
+    key = fingerprint(spark, table_paths(base_dir, FEATURE_TABLES), "boosted-v2", preset_name, tag)
     folder = model_folder(spark, preset_name, key)
     if folder:
         pipe, meta = load_boosted(spark, folder)
@@ -174,7 +174,7 @@ def importance_by_family(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _logistic(spark: SparkSession, base_dir: str, kind: str) -> tuple[PipelineModel, LogisticMeta, str]:
-    key = fingerprint(spark, table_paths(base_dir, FEATURE_TABLES), "logistic-v1", kind)
+    key = fingerprint(spark, table_paths(base_dir, FEATURE_TABLES), "logistic-v2", kind)
     folder = model_folder(spark, f"logistic_{kind}", key)
     if folder:
         meta = LogisticMeta(**json.loads(read_text(spark, f"{folder}/meta.json")))
