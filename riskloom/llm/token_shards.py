@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.staging import read_documents, stage
 from riskloom.llm.text import NON_SPACE, mix, split_words, text_slices
-from riskloom.llm.vocabulary import encode_fragments, load_tokenizer, tokenizer_text
+from riskloom.llm.vocabulary import encode_fragments, load_tokenizer, special_tokens, tokenizer_text
 
 WORD_FILE = "word_bpe_49k.json"
 END_ID = 1
@@ -39,6 +39,9 @@ TRIES = 128
 NO_KEY = np.iinfo(np.int64).min
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
+WORD_LETTERS = np.array([chr(b).isalnum() and b < 0x80 for b in range(256)])
+PUNCTUATION = np.array([0x20 < b < 0x7F for b in range(256)]) & ~WORD_LETTERS
+
 SHARD_SCHEMA = (
     "part int, number int, first_key long, last_key long, before long, tokens long, width int, "
     "keys binary, offsets binary, displacements binary, fingerprints binary, entries binary, payload binary"
@@ -100,14 +103,43 @@ def build_index(keys: np.ndarray, entries: np.ndarray) -> PerfectIndex:
     return PerfectIndex(moves, prints, placed)
 
 
+def _pattern_cuts(data: np.ndarray) -> np.ndarray:
+    """Positions at which the tokenizer's word pattern ends one match and begins the next.
+
+    These are the changes between letters or digits and ASCII punctuation. The letters known here are
+    the ASCII ones and U+00C0 to U+027F, without the two signs among them and U+0130, whose lower case
+    ends in a combining mark. No cut follows an apostrophe, which opens contractions.
+    """
+    letter = WORD_LETTERS[data]
+    lead, last = data[:-1], data[1:]
+    signs = ((lead == 0xC3) & ((last == 0x97) | (last == 0xB7))) | ((lead == 0xC4) & (last == 0xB0))
+    ended = letter.copy()
+    ended[1:] |= (lead >= 0xC3) & (lead <= 0xC9) & ~signs
+    sign = PUNCTUATION[data]
+    return 1 + np.flatnonzero((ended[:-1] & sign[1:]) | (sign[:-1] & (lead != ord("'")) & letter[1:]))
+
+
 def _encode_words(text: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts and their counts. The tokenizer drops white space, so words are encoded on their own."""
+    """Ids of all texts and their counts.
+
+    The tokenizer drops white space, so words are encoded on their own, cut further at signs: that
+    leaves far fewer distinct pieces. Special tokens stay whole.
+    """
     words = split_words(texts, NON_SPACE)
-    if not len(words.starts):
-        return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
-    base = words.starts[0]
-    ids, before = encode_fragments(text, words.data[base:], np.append(words.starts, len(words.data)) - base)
-    return ids, np.diff(before[words.offsets])
+    data = words.data[NON_SPACE[words.data]]
+    bounds = np.concatenate([[0], np.cumsum(words.ends - words.starts)])
+    cut = np.zeros(len(data) + 1, bool)
+    cut[_pattern_cuts(data)] = True
+    whole = data.tobytes()
+    for mark in special_tokens(text):
+        at = whole.find(mark.encode())
+        while at >= 0:
+            cut[at + 1 : at + len(mark.encode())] = False
+            at = whole.find(mark.encode(), at + 1)
+    cut[bounds] = True
+    cuts = np.flatnonzero(cut)
+    ids, before = encode_fragments(text, data, cuts)
+    return ids, np.diff(before[np.searchsorted(cuts, bounds[words.offsets])])
 
 
 def _shard(part: int, number: int, before: int, width: int, parts: list[tuple]) -> pa.RecordBatch:
