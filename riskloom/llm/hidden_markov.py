@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.staging import read_documents, stage
+from riskloom.llm.staging import read_documents, released_shuffles, stage
 from riskloom.llm.text import NON_SPACE, positions_in, split_words, text_slices
 
 STATES = 8
@@ -206,8 +206,10 @@ def train(blocks: DataFrame, masses: np.ndarray, rounds: int = ROUNDS) -> Hidden
     model = initial_model(shares)
     columns = blocks.select("held_out", "offsets", "words", "vocabulary")
     for _ in range(rounds):
-        parts = columns.mapInArrow(_training_counts(model), COUNT_SCHEMA)
-        summed = {r.slice: np.frombuffer(r.counts) for r in parts.repartition("slice").mapInArrow(_sum_counts, COUNT_SCHEMA).collect()}
+        with released_shuffles(blocks.sparkSession):
+            parts = columns.mapInArrow(_training_counts(model), COUNT_SCHEMA)
+            sums = parts.repartition("slice").mapInArrow(_sum_counts, COUNT_SCHEMA).collect()
+        summed = {r.slice: np.frombuffer(r.counts) for r in sums}
         if not summed:
             break
         first = summed.pop(0)
