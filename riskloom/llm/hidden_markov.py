@@ -94,20 +94,27 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _block(parts)
 
 
-def _vocabularies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct words with their counts in its training texts."""
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each block's training texts hold each of their words."""
     for batch in batches:
         for row in batch.to_pylist():
             held, offsets, words, vocabulary = _arrays(row)
-            trained = np.repeat(~held, np.diff(offsets))
-            counts = np.bincount(words[trained], minlength=len(vocabulary))
-            for at in range(0, len(vocabulary), 1 << 17):
-                cut = slice(at, at + (1 << 17))
-                hashes = vocabulary[cut].view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(hashes), row["block"])), pa.array(hashes), pa.array(counts[cut])],
-                    names=["block", "word", "n"],
-                )
+            counts = np.bincount(words[np.repeat(~held, np.diff(offsets))], minlength=len(vocabulary))
+            seen = counts > 0
+            yield from _pieces(word=vocabulary[seen].view(np.int64), n=counts[seen])
+
+
+def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each block."""
+    for batch in batches:
+        for block, vocabulary in zip(batch.column("block").to_pylist(), batch.column("vocabulary").to_pylist()):
+            words = np.frombuffer(vocabulary, np.int64)
+            yield from _pieces(block=np.full(len(words), block), word=words)
+
+
+def _pieces(size: int = 1 << 17, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for at in range(0, len(next(iter(columns.values()))), size):
+        yield pa.RecordBatch.from_pydict({name: pa.array(values[at : at + size]) for name, values in columns.items()})
 
 
 def _arrays(row: dict) -> tuple[np.ndarray, ...]:
@@ -279,11 +286,8 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", folds:
     fold = F.crc32(F.col(key).cast("string")) % folds
     rows = docs.select(F.col(key).cast("long").alias("row"), F.col(text).alias("text"), F.coalesce(fold == 0, F.lit(False)).alias("held_out"))
     blocks = stage(rows.mapInArrow(_blocks, BLOCK_SCHEMA), "word-blocks")
-    vocabularies = stage(
-        blocks.select("block", "held_out", "offsets", "words", "vocabulary").mapInArrow(_vocabularies, "block long, word long, n long"),
-        "block-vocabularies",
-    )
-    counts = stage(vocabularies.filter("n > 0").groupBy("word").agg(F.sum("n").alias("total")), "word-counts")
+    occurrences = blocks.select("held_out", "offsets", "words", "vocabulary").mapInArrow(_word_counts, "word long, n long")
+    counts = stage(occurrences.groupBy("word").agg(F.sum("n").alias("total")), "word-counts")
     symbol = F.when(F.col("word") == 0, END).otherwise(F.col("word").bitwiseAND(CLASSES - 1))
     classes = counts.groupBy(symbol.alias("symbol")).agg(
         F.sum("total").alias("total"), F.count("*").alias("words"), F.count_if(F.col("total") == 1).alias("once")
@@ -292,7 +296,7 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", folds:
     for row in classes:
         masses[row.symbol] = row.total + PSEUDO * row.words
     model = train(blocks, masses)
-    known = vocabularies.select("block", "word").join(counts, "word")
+    known = blocks.select("block", "vocabulary").mapInArrow(_block_words, "block long, word long").join(counts, "word")
     scorer = _scorer(model, masses, *(sum(r[c] for r in classes) for c in ("total", "words", "once")))
     scored = blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         scorer,
