@@ -40,14 +40,15 @@ def features_needed(ranked: DataFrame, levels: Sequence[float] = (90.0, 95.0)) -
 
 
 def annotate_importance(ranked: DataFrame, glossary: DataFrame, k: int = 10) -> DataFrame:
-    """Top ``k`` ranked features with a description from ``glossary`` (feature, description).
+    """Top ``k`` ranked features with their family and a description from ``glossary`` (feature, description).
 
-    A feature missing from the glossary is described by its family name. The
-    glossary is a small lookup table, so it is broadcast.
+    A feature without a description on file is described by its family. Names
+    must match exactly. The glossary may be large: only its entries for the top
+    ``k`` features, found by a semi join, are joined back.
     """
     top = ranked.where(F.col("rank") <= k)
-    joined = top.join(F.broadcast(glossary.select("feature", "description")), "feature", "left")
-    return joined.select(
-        "rank", "feature", "share_pct",
-        F.coalesce(F.col("description"), F.concat(F.lit("Feature family: "), feature_family("feature"))).alias("description"),
+    entries = glossary.join(F.broadcast(top.select("feature")), "feature", "left_semi").select("feature", "description")
+    family = feature_family("feature")
+    return top.join(entries, "feature", "left").select(
+        "rank", "feature", "share_pct", family.alias("family"), F.coalesce("description", family).alias("description")
     )

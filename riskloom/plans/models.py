@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import feature_family
 from riskloom.operators.clean import FillRules, fit_cleaning, numeric_columns, string_columns
 from riskloom.operators.evaluate import roc_auc
-from riskloom.operators.importance import features_needed, with_shares
+from riskloom.operators.importance import annotate_importance, features_needed, with_shares
 from riskloom.operators.sampling import stratified_split
 from riskloom.operators.train import (
     PRESETS,
@@ -163,6 +163,11 @@ def importance_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return features_needed(tree_feature_importance(spark, base_dir), (90.0, 95.0))
 
 
+def annotated_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most important features in plain words from the feature glossary, or else by family."""
+    return annotate_importance(tree_feature_importance(spark, base_dir), table(spark, base_dir, "feature_glossary"))
+
+
 def importance_by_family(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of total split gain per feature family."""
     imp = tree_feature_importance(spark, base_dir)

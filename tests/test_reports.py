@@ -33,8 +33,14 @@ def test_shares_and_features_needed(spark):
 
 
 def test_annotate_importance_falls_back_to_family(spark):
-    ranked = with_shares(spark.createDataFrame([("EXT_SOURCE_2", 5.0), ("BURO_DAYS_CREDIT_MEAN", 3.0)], "feature string, gain double"))
-    glossary = spark.createDataFrame([("EXT_SOURCE_2", "External score 2")], "feature string, description string")
-    got = annotate_importance(ranked, glossary, k=10).toPandas().set_index("feature")
-    assert got.loc["EXT_SOURCE_2", "description"] == "External score 2"
-    assert got.loc["BURO_DAYS_CREDIT_MEAN", "description"].startswith("Feature family: ")
+    gains = [("EXT_SOURCE_2", 5.0), ("BUREAU_DAYS_CREDIT_MEAN", 3.0), ("PREV_COUNT", 2.0), ("AMT_CREDIT", 1.0)]
+    ranked = with_shares(spark.createDataFrame(gains, "feature string, gain double"))
+    # A near miss in lower case, an entry without a description and one of another model.
+    entries = [("EXT_SOURCE_2", "External score 2"), ("bureau_days_credit_mean", "no"), ("PREV_COUNT", None), ("OTHER", "no")]
+    glossary = spark.createDataFrame(entries, "feature string, description string")
+    got = annotate_importance(ranked, glossary, k=3).orderBy("rank").collect()
+    assert [(r.rank, r.feature, r.family, r.description) for r in got] == [
+        (1, "EXT_SOURCE_2", "External Scores", "External score 2"),
+        (2, "BUREAU_DAYS_CREDIT_MEAN", "Bureau", "Bureau"),
+        (3, "PREV_COUNT", "Previous Apps", "Previous Apps"),
+    ]
