@@ -10,8 +10,8 @@ their key; scoring covers all rows.
 
 Edge cases: a NULL or empty text gets the score of the bias alone; repeated rows
 are scored each; labels of NULL, and those of keys without a text, are not used;
-without labelled rows every score is 0.5 at most; only the key and the text are
-read.
+without labelled rows nothing tells toxic texts apart and every score is 0; only
+the key and the text are read.
 """
 
 from __future__ import annotations
@@ -97,6 +97,8 @@ def _scorer(model: dict[int, float]):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.zeros(1 << WIDTH_BITS)
         weights[list(model.keys())] = list(model.values())
+        if not model:
+            weights[BIAS] = -np.inf
         for batch in text_slices(batches):
             features, owner = ngram_features(batch.column("text"))
             useful = weights[features] != 0

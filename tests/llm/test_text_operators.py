@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from riskloom.llm import bpe, chat, decontamination, hidden_markov, line_dedup, merkle, simhash, substring_dedup, token_shards, toxicity
 from riskloom.llm.vocabulary import load_tokenizer, tokenizer_text
 
@@ -145,6 +146,14 @@ def test_toxicity_on_held_out_rows(spark):
     assert all((zlib.crc32(str(r.doc_id).encode()) % 5 == 0) for r in judged)
 
 
+def test_no_text_is_toxic_without_usable_labels(spark, docs, tmp_path):
+    # Made-up labels: none, of NULL, in the held-out fold, and of a key without a text.
+    unseen = next(i for i in range(len(TEXTS)) if zlib.crc32(str(i).encode()) % 5 == 0)
+    for n, labels in enumerate([[], [(3, None)], [(unseen, 1)], [(999, 1)]]):
+        spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/{n}/labels.parquet")
+        assert corpus_pipeline.drop_toxic(spark, docs, f"{tmp_path}/{n}").count() == len(TEXTS)
+
+
 def test_language_model_is_exact_and_beats_unigrams(spark):
     # Made-up texts in two vocabularies.
     rng = np.random.default_rng(5)
