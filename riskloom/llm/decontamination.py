@@ -77,9 +77,10 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def build_positional_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The stored index: one row per shard of documents."""
+    """The stored index: one row per shard of documents, numbered as it is written."""
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    return stage(rows.mapInArrow(_index, SHARD_SCHEMA), "positional-index")
+    shards = rows.mapInArrow(_index, SHARD_SCHEMA).withColumn("shard", F.monotonically_increasing_id())
+    return stage(shards, "positional-index")
 
 
 # --- Search ------------------------------------------------------------------
@@ -187,8 +188,7 @@ def search_items(index: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
 
     ``items`` has two columns: an integer id and a text.
     """
-    shards = index.withColumn("shard", F.xxhash64("keys", "positions"))
-    found = reduce(DataFrame.unionAll, (shards.mapInArrow(_searcher(b, slop), MATCH_SCHEMA) for b in phrase_blocks(items, window)))
+    found = reduce(DataFrame.unionAll, (index.mapInArrow(_searcher(b, slop), MATCH_SCHEMA) for b in phrase_blocks(items, window)))
     merged = found.groupBy("key", "shard", "place").agg(
         F.first("n_words").alias("n_words"),
         F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"),

@@ -116,6 +116,13 @@ def test_phrase_and_proximity_search(spark, docs):
     assert set(by_id(decontamination.search_items(index, items, slop=1), "key")[4]["items"]) == {1, 4}
 
 
+def test_phrase_search_reports_repeated_rows_each(spark):
+    twice = spark.createDataFrame([(1, "a b c"), (1, "a b c")], "doc_id long, text string").repartition(2)
+    items = spark.createDataFrame([(7, "b c")], "item_id long, text string")
+    found = decontamination.search_items(decontamination.build_positional_index(twice), items).collect()
+    assert [(r.key, r.n_hit, r["items"]) for r in found] == [(1, 2, [7])] * 2
+
+
 def test_merkle_fingerprints(docs):
     trees = merkle.add_fingerprint(merkle.add_fingerprint(docs, "text"), "key", "other_")
     rows = trees.withColumn("changed", merkle.changed_leaves("", "other_")).collect()
