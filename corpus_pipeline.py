@@ -2,12 +2,13 @@
 
 Every stage takes the documents that the stage before it kept. All stages but
 the last return the columns of ``documents``; the last one returns token ids.
-Rows without a ``doc_id`` can't be judged one by one and always stay.
+Rows are judged one by one: those that share a ``doc_id``, or have none, are
+told apart by a 64-bit hash of all their columns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm import bpe, decontamination, line_dedup, simhash, toxicity
@@ -15,14 +16,25 @@ from riskloom.llm.staging import read_documents, read_text_table, stage
 from riskloom.llm.vocabulary import tokenizer_text
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def _named(docs: DataFrame) -> DataFrame:
+    """The rows as ``document``, with the hash ``row``; hashing skips NULLs, so their places count too."""
+    return docs.select(F.struct("*").alias("document"), F.xxhash64("*", *[docs[c].isNull() for c in docs.columns]).alias("row"))
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    """The texts of named rows, with the row hash as their key."""
+    return rows.select(F.col("row").alias("doc_id"), "document.text")
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    return rows.join(rejected.select(F.col("doc_id").alias("row")), "row", "left_anti").select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the toxicity model rejects."""
-    judged = toxicity.judge_toxicity(docs, read_text_table(spark, data_dir, "labels"))
-    return _without(docs, judged.filter("predicted = 1"))
+    rows = _named(docs)
+    judged = toxicity.judge_toxicity(_texts(rows), read_text_table(spark, data_dir, "labels"), docs)
+    return _without(rows, judged.filter("predicted = 1"))
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,14 +45,21 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every near-duplicate group."""
-    return _without(docs, simhash.group_near_duplicates(docs).filter("doc_id <> component_id"))
+    """Keep the document of the lowest ``doc_id`` of every near-duplicate group."""
+    rows = _named(docs)
+    groups = simhash.group_near_duplicates(_texts(rows)).withColumnRenamed("doc_id", "row")
+    members = groups.join(rows.select("row", "document.doc_id"), "row")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row")
+    copy = F.row_number().over(Window.partitionBy("row").orderBy("row"))
+    return rows.join(first, "row", "left_semi").withColumn("copy", copy).filter("copy = 1").select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that repeat benchmark passages."""
-    judged = decontamination.judge_documents(docs, read_text_table(spark, data_dir, "benchmark"))
-    return _without(docs, judged.filter("contaminated"))
+    rows = _named(docs)
+    judged = decontamination.judge_documents(_texts(rows), read_text_table(spark, data_dir, "benchmark"))
+    return _without(rows, judged.filter("contaminated"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

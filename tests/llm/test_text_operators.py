@@ -161,6 +161,26 @@ def test_no_text_is_toxic_without_usable_labels(spark, docs, tmp_path):
         assert corpus_pipeline.drop_toxic(spark, docs, f"{tmp_path}/{n}").count() == len(TEXTS)
 
 
+def test_pipeline_judges_rows_with_shared_or_missing_ids(spark, tmp_path):
+    # Made-up texts and labels: texts with the word "vile" count as toxic.
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"t{n}" for n in rng.integers(0, 50, 20)) for _ in range(600)]
+    unseen = next(i for i in range(1, 600, 4) if zlib.crc32(str(i).encode()) % 5 == 0)
+    rows = [(i, t + " vile" * (i % 4 == 0)) for i, t in enumerate(texts)] + [(unseen, texts[0] + " vile"), (None, texts[1] + " vile")]
+    spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, LONG)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.drop_toxic(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
+    assert sorted(map(tuple, kept)) == [(i, t) for i, t in enumerate(texts) if i % 4]
+
+    rows = [(None, texts[0]), (5, texts[0]), (5, texts[0]), (5, texts[1]), (4, texts[2]), (None, texts[3]), (None, texts[3])]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
+    assert Counter(map(tuple, kept)) == Counter([(5, texts[0]), (5, texts[1]), (4, texts[2]), (None, texts[3])])
+
+    rows = [(5, LONG), (5, texts[1]), (None, LONG), (None, texts[2])]
+    kept = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
+    assert Counter(map(tuple, kept)) == Counter([(5, texts[1]), (None, texts[2])])
+
+
 def test_language_model_is_exact_and_beats_unigrams(spark):
     # Made-up texts in two vocabularies.
     rng = np.random.default_rng(5)
