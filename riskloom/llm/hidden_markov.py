@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +40,7 @@ SLICES = 64
 END_HASH = np.uint64(0)
 END, UNKNOWN, PADDING = CLASSES, CLASSES + 1, CLASSES + 2
 
-BLOCK_SCHEMA = "block long, doc_ids binary, held_out binary, offsets binary, words binary, vocabulary binary"
+BLOCK_SCHEMA = "doc_ids binary, held_out binary, offsets binary, words binary, vocabulary binary"
 COUNT_SCHEMA = "slice int, counts binary"
 
 
@@ -67,18 +66,11 @@ def _block(parts: list[tuple]) -> pa.RecordBatch:
     offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
     columns = [ids, held, offsets, words.astype(np.int32), vocabulary]
     return pa.RecordBatch.from_arrays(
-        [pa.array([block_name(ids, hashes)])] + [pa.array([c.tobytes()], pa.binary()) for c in columns],
-        names=["block", "doc_ids", "held_out", "offsets", "words", "vocabulary"],
+        [pa.array([c.tobytes()], pa.binary()) for c in columns],
+        names=["doc_ids", "held_out", "offsets", "words", "vocabulary"],
     )
 
 
-def block_name(ids: np.ndarray, hashes: np.ndarray) -> int:
-    """A number that a repeated task gives its block again; ids tell equal texts apart."""
-    digest = blake2b(ids.tobytes(), digest_size=8)
-    digest.update(hashes.tobytes())
-    return int.from_bytes(digest.digest(), "little", signed=True)
-
-
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts, size = [], 0
     for batch in text_slices(batches):
@@ -285,7 +277,7 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", folds:
     """
     fold = F.crc32(F.col(key).cast("string")) % folds
     rows = docs.select(F.col(key).cast("long").alias("row"), F.col(text).alias("text"), F.coalesce(fold == 0, F.lit(False)).alias("held_out"))
-    blocks = stage(rows.mapInArrow(_blocks, BLOCK_SCHEMA), "word-blocks")
+    blocks = stage(rows.mapInArrow(_blocks, BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id()), "word-blocks")
     occurrences = blocks.select("held_out", "offsets", "words", "vocabulary").mapInArrow(_word_counts, "word long, n long")
     counts = stage(occurrences.groupBy("word").agg(F.sum("n").alias("total")), "word-counts")
     symbol = F.when(F.col("word") == 0, END).otherwise(F.col("word").bitwiseAND(CLASSES - 1))

@@ -194,3 +194,8 @@ def test_language_model_is_exact_and_beats_unigrams(spark):
         state = state @ model.transitions * model.emissions[symbol]
     got = hidden_markov.log_likelihoods(model, np.array([5, 7, hidden_markov.END]), np.array([0, 3]))
     assert np.isclose(got[0], np.log10(state.sum()))
+
+
+def test_language_model_scores_repeated_rows_each(spark):
+    twice = spark.createDataFrame([(1, "a b c"), (1, "a b c")], "doc_id long, text string").repartition(2)
+    assert [(r.doc_id, r.n_tokens) for r in hidden_markov.score_texts(twice).collect()] == [(1, 4)] * 2
