@@ -40,7 +40,7 @@ SLICES = 64
 END_HASH = np.uint64(0)
 END, UNKNOWN, PADDING = CLASSES, CLASSES + 1, CLASSES + 2
 
-BLOCK_SCHEMA = "doc_ids binary, held_out binary, offsets binary, words binary, vocabulary binary"
+BLOCK_SCHEMA = "doc_ids binary, known binary, held_out binary, offsets binary, words binary, vocabulary binary"
 COUNT_SCHEMA = "slice int, counts binary"
 
 
@@ -61,13 +61,13 @@ def classes_of(hashes: np.ndarray) -> np.ndarray:
 
 
 def _block(parts: list[tuple]) -> pa.RecordBatch:
-    ids, held, counts, hashes = (np.concatenate(x) for x in zip(*parts))
+    ids, known, held, counts, hashes = (np.concatenate(x) for x in zip(*parts))
     vocabulary, words = np.unique(hashes, return_inverse=True)
     offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
-    columns = [ids, held, offsets, words.astype(np.int32), vocabulary]
+    columns = [ids, known, held, offsets, words.astype(np.int32), vocabulary]
     return pa.RecordBatch.from_arrays(
         [pa.array([c.tobytes()], pa.binary()) for c in columns],
-        names=["doc_ids", "held_out", "offsets", "words", "vocabulary"],
+        names=["doc_ids", "known", "held_out", "offsets", "words", "vocabulary"],
     )
 
 
@@ -77,7 +77,9 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = split_words(batch.column("text"), NON_SPACE, lower=True)
         counts = np.diff(words.offsets)
         hashes = np.insert(words.hashes(), words.offsets[1:], END_HASH)
-        parts.append((batch.column("row").to_numpy(), batch.column("held_out").to_numpy(zero_copy_only=False), counts + 1, hashes))
+        row = batch.column("row")
+        known, held = (c.to_numpy(zero_copy_only=False) for c in (row.is_valid(), batch.column("held_out")))
+        parts.append((row.fill_null(0).to_numpy(), known, held, counts + 1, hashes))
         size += len(hashes)
         if size >= BLOCK_WORDS:
             yield _block(parts)
@@ -257,7 +259,7 @@ def _scorer(model: HiddenMarkovModel, masses: np.ndarray, tokens: int, distinct:
         base = np.log10((total + PSEUDO) / denominator)
         sums = lambda values: np.add.reduceat(values[words], offsets[:-1])
         return pa.table({
-            "row": np.frombuffer(row["doc_ids"], np.int64),
+            "row": pa.array(np.frombuffer(row["doc_ids"], np.int64), mask=~np.frombuffer(row["known"], bool)),
             "held_out": np.frombuffer(row["held_out"], bool),
             "n_tokens": np.diff(offsets),
             "n_known": sums((total > 0).astype(np.int64)),

@@ -199,3 +199,9 @@ def test_language_model_is_exact_and_beats_unigrams(spark):
 def test_language_model_scores_repeated_rows_each(spark):
     twice = spark.createDataFrame([(1, "a b c"), (1, "a b c")], "doc_id long, text string").repartition(2)
     assert [(r.doc_id, r.n_tokens) for r in hidden_markov.score_texts(twice).collect()] == [(1, 4)] * 2
+
+
+def test_language_model_learns_from_texts_without_a_key(spark):
+    rows = spark.createDataFrame([(None, "a b c"), (1, "a b")], "doc_id long, text string")
+    got = by_id(hidden_markov.score_texts(rows))
+    assert (got[None].n_tokens, got[None].held_out, got[None].n_known) == (4, False, 4) and got[1].n_tokens == 3
