@@ -31,6 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.llm.positions import with_positions
 from riskloom.llm.staging import read_documents, stage
 from riskloom.llm.text import BYTES, split_words, text_slices
 from riskloom.llm.transducer import Transducer, build_transducer
@@ -70,36 +71,21 @@ def _term_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays(columns, names=["lang", "term", "documents"])
 
 
-def _build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def shard() -> pa.RecordBatch:
-        columns = [[lang], [terms[0]], [len(terms)], [build_transducer(terms).to_bytes()]]
-        kinds = (pa.string(), pa.binary(), pa.int64(), pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["lang", "first", "size", "terms"])
-
-    lang, terms = None, []
-    for batch in batches:
-        for own, term in zip(batch.column("lang").to_pylist(), batch.column("term").to_pylist(), strict=True):
-            if terms and (own != lang or len(terms) == SHARD_TERMS):
-                yield shard()
-                terms = []
-            lang = own
-            terms.append(term)
-    if terms:
-        yield shard()
+def _build_shard(key: tuple, terms: pa.Table) -> pa.Table:
+    lang, shard = key
+    found = terms.sort_by("term").column("term").to_pylist()
+    blob = build_transducer(found).to_bytes()
+    kinds = pa.schema([("lang", pa.string()), ("shard", pa.int32()), ("first", pa.binary()), ("size", pa.int64()), ("terms", pa.binary())])
+    return pa.Table.from_pylist([{"lang": lang.as_py(), "shard": shard.as_py(), "first": found[0], "size": len(found), "terms": blob}], kinds)
 
 
 def build_vocabulary(texts: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Transducers of the kept terms of each ``lang``, numbered in the order of the terms.
-
-    ``before`` counts the kept terms of the shards before, so it is the ordinal of a shard's ``first`` term.
-    """
+    """Transducers of the kept terms of each ``lang``, ``SHARD_TERMS`` at a time, numbered in the order of the terms."""
     counted = texts.select("lang", "text").mapInArrow(_term_documents, "lang string, term binary, documents long")
     kept = counted.groupBy("lang", "term").agg(F.sum("documents").alias("documents")).filter(F.col("documents") >= min_documents)
-    ranged = stage(kept.select("lang", "term"), "kept-terms").repartitionByRange("lang", "term").sortWithinPartitions("lang", "term")
-    shards = ranged.mapInArrow(_build_shards, "lang string, first binary, size long, terms binary")
-    order = Window.partitionBy("lang").orderBy("first")
-    before = F.coalesce(F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return stage(shards.withColumns({"shard": F.row_number().over(order) - 1, "before": before}), "vocabulary")
+    ordered = with_positions(stage(kept.select("lang", "term"), "kept-terms"), "lang", ["term"])
+    shards = ordered.select("lang", "term", F.floor(F.col("position") / SHARD_TERMS).cast("int").alias("shard")).groupBy("lang", "shard")
+    return stage(shards.applyInArrow(_build_shard, "lang string, shard int, first binary, size long, terms binary"), "vocabulary")
 
 
 def _word_blocks(firsts: dict[str, list[bytes]]):

@@ -23,9 +23,10 @@ from collections.abc import Mapping, Sequence
 from hashlib import sha256
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.positions import with_positions
 from riskloom.llm.staging import stage
 
 RUN = 16
@@ -74,23 +75,6 @@ def fold(digest: str, before: Sequence[str], after: Sequence[str]) -> str:
     return digest
 
 
-def with_positions(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add each stored row's ``position`` within its ``tree``, in ascending ``order``, and the tree's ``size``.
-
-    Rows are dealt to ranges and numbered there; what the ranges before hold of the same tree is added.
-    """
-    ranged = rows.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
-    placed = stage(ranged.withColumn("place", F.monotonically_increasing_id()), "manifest-order")
-    part = F.shiftright("place", 33).alias("part")
-    tree = Window.partitionBy("tree")
-    earlier = tree.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    runs = placed.groupBy("tree", part).agg(F.min("place").alias("first"), F.count("*").alias("nodes"))
-    runs = runs.select(
-        "tree", "part", (F.coalesce(F.sum("nodes").over(earlier), F.lit(0)) - F.col("first")).alias("shift"), F.sum("nodes").over(tree).alias("size")
-    )
-    return placed.withColumn("part", part).join(runs, ["tree", "part"]).withColumn("position", F.col("place") + F.col("shift")).drop("place", "part", "shift")
-
-
 def _block() -> Column:
     return F.floor(F.col("position") / BLOCK).alias("block")
 
@@ -161,10 +145,10 @@ def verify_rows(
         row_digest([F.col(now[f]) for f in fields]).alias("current"),
         F.monotonically_increasing_id().alias("row"),
     )
-    leaves = with_positions(stage(leaves, "manifest-leaves"), ["key", "digest", "row"])
+    leaves = with_positions(stage(leaves, "manifest-leaves"), "tree", ["key", "digest", "row"])
     levels = _climb(leaves)
     subroots = levels[-1].select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest")
-    subroots = stage(with_positions(subroots, ["name"]), "manifest-subroots")
+    subroots = stage(with_positions(subroots, "tree", ["name"]), "manifest-subroots")
     upper = _climb(subroots)
     none = F.array().cast("array<string>")
     outer = upper[-1].select("tree", "position", none.alias("before"), none.alias("after"), F.lit("").alias("subroot"), F.col("digest").alias("root"))
