@@ -1,20 +1,11 @@
 """Exact quantiles and modes that never gather a whole column on one task.
 
 Spark's exact ``percentile``/``median`` aggregates merge every distinct value of
-a group into one buffer on one task. Here an exact quantile is found in two
-bounded passes instead:
-
-1. a mergeable sketch (``percentile_approx``) brackets each wanted rank within
-   a few times ``n / accuracy`` positions;
-2. one aggregation counts the values below the bracket and the distinct values
-   inside it, and a window over the bracket only (not the column) picks the
-   values at the exact ranks, interpolated linearly.
-
-A bracket that misses its rank (the sketch bound makes this rare) is retried
-with the full value range, so the result is always exact. When a bracket may
-hold more than ``refine_above`` rows (very large groups), one more pass over the
-bracket rows only narrows it with a second sketch, so the final ordered step
-stays small however large the group is.
+a group into one buffer on one task. Here a wanted rank is found by radix
+selection instead: values are mapped to integers in the same order, and three
+aggregations count them by their leading 22, 43 and 64 bits, each only among the
+values that share the bits found so far. Whatever the size of a group, each step
+orders at most 2^22 counts for a rank, and the result is exact.
 
 A mode is ``min(struct(-count, value))`` over per-value counts, an ordinary
 partial aggregate: the most frequent value, the smallest on a tie.
@@ -22,16 +13,16 @@ partial aggregate: the most frequent value, the smallest on a tie.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Sequence
+from math import ceil, floor
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from riskloom.session import workspace
+from pyspark.sql import types as T
 
 DEFAULT_ACCURACY = 10_000
-REFINE_ABOVE = 1_000_000
-REFINE_POINTS = 1000
+SHIFTS = (42, 21, 0)
 
 
 def to_long(
@@ -49,113 +40,82 @@ def to_long(
     return long.where(F.col(value_col).isNotNull())
 
 
-def _select_ranks(long_df: DataFrame, keys: list[str], value: str, bounds: DataFrame) -> DataFrame:
-    """Values at ranks _klo/_khi for each (keys, p) row of ``bounds`` with columns lo, hi."""
-    j = long_df.join(bounds, keys)
-    v = F.col(value)
-    zone = F.when(v < F.col("_lo"), 0).when(v > F.col("_hi"), 2).otherwise(1)
-    grouped = j.groupBy(*keys, "_p", "_n", "_pos", "_klo", "_khi", zone.alias("_z"),
-                        F.when(zone == 1, v).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys, "_p").orderBy("_z", "_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = grouped.where(F.col("_z") < 2).select("*", F.sum("_c").over(w).alias("_cum"))
-    hit_lo = (F.col("_cum") - F.col("_c") <= F.col("_klo")) & (F.col("_klo") < F.col("_cum"))
-    hit_hi = (F.col("_cum") - F.col("_c") <= F.col("_khi")) & (F.col("_khi") < F.col("_cum"))
-    inside = F.col("_z") == 1
-    return ranked.groupBy(*keys, "_p", "_n", "_pos", "_klo", "_khi").agg(
-        F.min(F.when(inside & hit_lo, F.col("_v"))).alias("_vlo"),
-        F.min(F.when(inside & hit_hi, F.col("_v"))).alias("_vhi"),
-    )
-
-
-def _refine(long_df: DataFrame, keys: list[str], value: str, bounds: DataFrame, accuracy: int) -> DataFrame:
-    """Narrow each bracket [_lo, _hi] with a sketch of the rows inside it.
+def ordered_integer(x: Column) -> Column:
+    """A double as a bigint that sorts like it: its bits, with the sign put in front.
 
-    The wanted ranks, relative to the bracket, are (k - rows below) / rows
-    inside; the sketch's grid points either side of them (widened by the sketch
-    error) become the new bracket. Only rows inside a bracket are aggregated.
+    Spark has no function for the bits of a double; dividing by powers of two is exact.
     """
-    grid = [i / REFINE_POINTS for i in range(REFINE_POINTS + 1)]
-    v = F.col(value)
-    j = long_df.join(bounds, keys).where(v <= F.col("_hi"))
-    inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
-    stats = j.groupBy(*keys, "_p", "_n", "_pos", "_klo", "_khi", "_lo", "_hi").agg(
-        F.count_if(v < F.col("_lo")).alias("_below"),
-        F.count_if(inside).alias("_in"),
-        F.percentile_approx(F.when(inside, v), grid, accuracy).alias("_g"),
+    size = F.abs(x)
+    guess = F.floor(F.log2(size))
+    power = lambda e: F.pow(F.lit(2.0), e)
+    exponent = F.when(size < power(guess), guess - 1).when(size >= power(guess + 1), guess + 1).otherwise(guess)
+    fraction = ((size / power(exponent) - 1) * 2.0**52).cast("long")
+    bits = (
+        F.when(size < 2.0**-1022, (size * 2.0**537 * 2.0**537).cast("long"))
+        .when(size == float("inf"), F.lit(0x7FF << 52))
+        .otherwise((exponent + 1023) * F.lit(1 << 52) + fraction)
     )
-    step = 1.0 / REFINE_POINTS + 3.0 / accuracy
-    local_lo = (F.col("_klo") - F.col("_below")) / F.greatest(F.col("_in"), F.lit(1)) - step
-    local_hi = (F.col("_khi") - F.col("_below")) / F.greatest(F.col("_in"), F.lit(1)) + step
-
-    def at(frac):
-        index = (F.least(F.greatest(frac, F.lit(0.0)), F.lit(1.0)) * REFINE_POINTS).cast("int") + 1
-        return F.element_at(F.col("_g"), index)
-
-    narrowed = stats.select(
-        *keys, "_n", "_p", "_pos", "_klo", "_khi",
-        F.when(F.col("_g").isNull(), F.col("_lo")).otherwise(at(local_lo)).alias("_lo"),
-        F.when(F.col("_g").isNull(), F.col("_hi")).otherwise(at(local_hi + 1.0 / REFINE_POINTS)).alias("_hi"),
-    )
-    # Groups with no row at or below their bracket keep the bracket as it was.
-    missing = bounds.join(narrowed.select(*keys, "_p"), [*keys, "_p"], "left_anti")
-    return narrowed.unionByName(missing.select(*narrowed.columns))
+    return F.when(x < 0, -bits).otherwise(bits)
 
 
-def exact_quantiles(
-    long_df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    probs: Sequence[float],
-    accuracy: int = DEFAULT_ACCURACY,
-    name: str = "quantile",
-    refine_above: int = REFINE_ABOVE,
-) -> DataFrame:
+def from_ordered_integer(key: int) -> float:
+    size = struct.unpack("<d", struct.pack("<q", abs(key)))[0]
+    return -size if key < 0 else size
+
+
+def exact_quantiles(long_df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], name: str = "quantile") -> DataFrame:
     """Exact linear-interpolation quantiles of ``value`` per group.
 
     Returns (keys..., p, n, <name>): the p-quantile lies at 0-based position
     p * (n - 1) of the sorted non-NULL values; the median of an even count is the
-    mean of the two middle values. Groups without values are absent.
+    mean of the two middle values. Groups without values are absent. The ranks
+    searched for, two for each group and quantile, are held by the driver.
     """
-    keys = list(keys)
-    probs = sorted({float(p) for p in probs})
-    margin = 3.0 / accuracy
-    lo_p = [max(0.0, p - margin) for p in probs]
-    hi_p = [min(1.0, p + margin) for p in probs]
-    grid = sorted(set(lo_p + hi_p))
-    at = {q: i for i, q in enumerate(grid)}
-    stats = long_df.groupBy(*keys).agg(
-        F.count(value).alias("_n"), F.percentile_approx(value, grid, accuracy).alias("_q")
-    )
-    # The sketches are small (one row per group); storing them once lets the size
-    # check below and the rank selection share one pass over the data.
-    workspace(stats.sparkSession)
-    stats = stats.checkpoint(eager=True)
-    entries = F.array(*[
-        F.struct(F.lit(p).alias("_p"), F.col("_q")[at[lo]].alias("_lo"), F.col("_q")[at[hi]].alias("_hi"))
-        for p, lo, hi in zip(probs, lo_p, hi_p)
-    ])
-    bounds = stats.select(*keys, "_n", F.inline(entries))
-    bounds = bounds.select(
-        *keys, "_n", "_p", "_lo", "_hi", (F.col("_p") * (F.col("_n") - 1)).alias("_pos")
-    ).select("*", F.floor("_pos").alias("_klo"), F.ceil("_pos").alias("_khi"))
-    widest = stats.agg(F.max("_n")).first()[0] or 0
-    if widest * 2 * margin > refine_above:
-        bounds = _refine(long_df, keys, value, bounds, accuracy)
-    picked = _select_ranks(long_df, keys, value, bounds)
-    ok = picked.where(F.col("_vlo").isNotNull() & F.col("_vhi").isNotNull())
-    missed = picked.where(F.col("_vlo").isNull() | F.col("_vhi").isNull()).select(
-        *keys, "_p", "_n", "_pos", "_klo", "_khi"
-    )
-    full = long_df.groupBy(*keys).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-    retry = _select_ranks(long_df, keys, value, missed.join(full, keys))
-    both = ok.unionByName(retry)
-    frac = F.col("_pos") - F.col("_klo")
-    interp = (
-        F.when(frac == 0, F.col("_vlo"))
-        .when(frac == 0.5, (F.col("_vlo") + F.col("_vhi")) / 2)
-        .otherwise(F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac)
-    )
-    return both.select(*keys, F.col("_p").alias("p"), F.col("_n").alias("n"), interp.alias(name))
+    spark, keys, probs = long_df.sparkSession, list(keys), sorted({float(p) for p in probs})
+    values = long_df.where(F.col(value).isNotNull()).select(*keys, ordered_integer(F.col(value).cast("double")).alias("_key"))
+    sizes: dict[tuple, int] = {}
+    # By group and leading bits: the ranks searched for among the values with these bits, and in the whole group.
+    searched: dict[tuple, dict[int, int]] = {}
+    marks: dict[tuple, int] = {}
+    for step, shift in enumerate(SHIFTS):
+        among = values.withColumn("_found", F.shiftright("_key", SHIFTS[step - 1]) if step else F.lit(0))
+        if step:
+            pairs = sorted({(marks[at], rank) for at, ranks in searched.items() for rank in ranks})
+            wanted = F.broadcast(spark.sql("VALUES " + ", ".join(f"({m}L, {r}L)" for m, r in pairs)).toDF("_mark", "_rank"))
+            marked = F.xxhash64(*keys, "_found") == F.col("_mark")
+            among = among.join(wanted, marked, "left_semi")
+        group = Window.partitionBy(*keys, "_found")
+        upto = F.sum("_count").over(group.orderBy("_next").rowsBetween(Window.unboundedPreceding, 0))
+        counts = among.groupBy(*keys, "_found", F.shiftright("_key", shift).alias("_next")).agg(F.count(F.lit(1)).alias("_count"))
+        counts = counts.select("*", (upto - F.col("_count")).alias("_before"), F.sum("_count").over(group).alias("_n"))
+        if step:
+            hits = counts.join(wanted, marked)
+        else:
+            ends = [f(F.lit(p) * (F.col("_n") - 1)) for p in probs for f in (F.floor, F.ceil)]
+            hits = counts.withColumn("_rank", F.explode(F.array_distinct(F.array(*ends))))
+        hits = hits.where((F.col("_before") <= F.col("_rank")) & (F.col("_rank") < F.col("_before") + F.col("_count")))
+        deeper: dict[tuple, dict[int, int]] = {}
+        for row in hits.select("_found", "_next", "_rank", "_before", "_n", F.xxhash64(*keys, "_next").alias("_mark"), *keys).collect():
+            own, rank = tuple(row[6:]), row["_rank"]
+            sizes.setdefault(own, row["_n"])
+            whole = searched.get((own, row["_found"]), {}).get(rank) if step else rank
+            if whole is not None:
+                deeper.setdefault((own, row["_next"]), {})[rank - row["_before"]] = whole
+                marks[own, row["_next"]] = row["_mark"]
+        searched = deeper
+        if not searched:
+            break
+    at = {(own, whole): from_ordered_integer(key) for (own, key), ranks in searched.items() for whole in ranks.values()}
+    fields = [long_df.schema[k] for k in keys]
+    out = T.StructType([*fields, T.StructField("p", T.DoubleType()), T.StructField("n", T.LongType()), T.StructField(name, T.DoubleType())])
+    places = [(own, p, n, p * (n - 1)) for own, n in sizes.items() for p in probs]
+    return spark.createDataFrame([(*own, p, n, _between(at[own, floor(x)], at[own, ceil(x)], x % 1)) for own, p, n, x in places], out)
+
+
+def _between(low: float, high: float, fraction: float) -> float:
+    if fraction == 0 or low == high:
+        return low
+    return (low + high) / 2 if fraction == 0.5 else low + (high - low) * fraction
 
 
 def exact_medians(long_df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:

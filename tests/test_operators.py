@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.correlation import correlation_matrix
 from riskloom.operators.evaluate import roc_auc
 from riskloom.operators.ordered import row_ranks
-from riskloom.operators.quantiles import approx_quantiles, exact_quantiles, modes, to_long
+from riskloom.operators.quantiles import approx_quantiles, exact_quantiles, from_ordered_integer, modes, ordered_integer, to_long
 from riskloom.operators.sampling import sample_rows, stratified_split, train_quotas
 
 
@@ -37,16 +37,27 @@ def test_exact_quantiles_match_numpy(spark):
     assert_same_rows(got, want)
 
 
-def test_exact_quantiles_with_refined_brackets(spark):
-    # A tiny refinement threshold sends every group through the second bracketing pass.
-    df, pdf = _groups_frame(spark, seed=9, n=20000)
-    probs = [0.0, 0.1, 0.5, 0.9, 1.0]
-    got = exact_quantiles(df.where(F.col("v").isNotNull()), ["g"], "v", probs, accuracy=100, refine_above=1).toPandas()
-    rows = []
-    for g, part in pdf.dropna().groupby("g"):
-        for p in probs:
-            rows.append((g, p, len(part), float(np.quantile(part.v.to_numpy(), p))))
-    assert_same_rows(got, pd.DataFrame(rows, columns=["g", "p", "n", "quantile"]))
+def test_exact_quantiles_of_extreme_values(spark):
+    # Made up: neighbouring doubles, both signs, the smallest and largest sizes, and one value held by most rows.
+    values = [0.0, 5e-324, -5e-324, 2.2e-308, 1e-310, 1.0, np.nextafter(1.0, 2), np.nextafter(1.0, 0), -1.0, 1e308, -1.7e308, 3.0, 7.25, 8.0] + [123456.789] * 40
+    probs = [0.0, 0.03, 0.1, 0.15, 0.2, 0.25, 0.5, 1.0]
+    got = exact_quantiles(spark.createDataFrame([(float(v),) for v in values], "v double"), [], "v", probs).toPandas()
+    order = np.sort(values)
+    for p, n, q in got.itertuples(index=False):
+        low, high = order[int(np.floor(p * (n - 1)))], order[int(np.ceil(p * (n - 1)))]
+        assert n == len(values) and low <= q <= high
+    assert len(got) == len(probs) and got.loc[got.p == 0.5, "quantile"].item() == 123456.789
+
+
+def test_ordered_integers_are_the_bits(spark):
+    rng = np.random.default_rng(8)
+    bits = rng.integers(0, 0x7FF << 52, 5000)
+    values = np.concatenate([bits.view(np.float64), 2.0 ** np.arange(-1074, 1024), np.nextafter(2.0 ** np.arange(-1000, 1024), 0), [np.inf, 0.0]])
+    values = np.concatenate([values, -values])
+    frame = spark.createDataFrame(pd.DataFrame({"v": values}))
+    got = frame.select("v", ordered_integer(F.col("v")).alias("k")).toPandas()
+    assert (got.k == np.where(got.v < 0, -1, 1) * np.abs(got.v.to_numpy()).view(np.int64)).all()
+    assert all(from_ordered_integer(k) == v for k, v in zip(got.k, got.v))
 
 
 def test_modes_pick_smallest_most_frequent(spark):
