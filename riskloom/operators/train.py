@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import uniform_hash
 from riskloom.operators.evaluate import roc_auc
+from riskloom.operators.pruning import pruned_tree
 from riskloom.operators.quantiles import exact_medians, modes, to_long
 from riskloom.operators.trees import early_stop
 from riskloom.session import workspace
@@ -77,19 +78,21 @@ def train_modes(df: DataFrame, cols: Sequence[str]) -> dict[str, str | None]:
 
 @dataclass
 class BoostedPreset:
-    """Boosted-tree settings; ``max_depth`` 5 allows up to 32 leaves.
+    """Boosted-tree settings: trees are grown to ``max_depth`` and cut back to ``leaves``.
 
-    Every leaf holds at least ``leaf_share`` of the curvature of the fit rows.
+    Leaves hold at least ``min_rows`` rows, and their values are shrunk by ``shrinkage``.
     """
 
     name: str
-    max_depth: int = 5
+    leaves: int = 31
+    max_depth: int = 8
     step: float = 0.05
     subsample: float = 0.8
     feature_subset: str = "0.8"
     max_rounds: int = 1000
     patience: int = 50
-    leaf_share: float = 0.05
+    min_rows: int = 20
+    shrinkage: float = 10.0
     weighting: str = "none"
     numeric_only: bool = False
     seed: int = 42
@@ -98,9 +101,9 @@ class BoostedPreset:
 PRESETS = {
     "served": BoostedPreset("served"),
     "importance": BoostedPreset("importance", step=0.1, subsample=1.0, feature_subset="all", max_rounds=500),
-    "full_depthwise": BoostedPreset("full_depthwise", max_depth=6, max_rounds=500, patience=30,
+    "full_depthwise": BoostedPreset("full_depthwise", leaves=64, max_depth=6, max_rounds=500, patience=30,
                                     weighting="positive", numeric_only=True),
-    "pruned_depthwise": BoostedPreset("pruned_depthwise", max_depth=6, max_rounds=500, patience=30,
+    "pruned_depthwise": BoostedPreset("pruned_depthwise", leaves=64, max_depth=6, max_rounds=500, patience=30,
                                       weighting="positive", numeric_only=True),
     "pruned_leafwise": BoostedPreset("pruned_leafwise", subsample=1.0, max_rounds=500, patience=30,
                                      weighting="positive", numeric_only=True),
@@ -182,15 +185,22 @@ def _next_tree(rows: DataFrame, number: int, start: float, preset: BoostedPreset
     """
     z = 2 * (F.col("margin") + F.lit(start))
     p = 1 / (1 + F.exp(-z))
-    target = F.when(F.col(label) == 1, (1 + F.exp(-z)) / 2).otherwise(-(1 + F.exp(z)) / 2) + F.lit(start / preset.step)
+    target = F.when(F.col(label) == 1, (1 + F.exp(-z)) / 2).otherwise(-(1 + F.exp(z)) / 2)
     drawn = rows
     if preset.subsample < 1:
         drawn = rows.where(uniform_hash(KEY, f"{preset.seed}-{(number - 1) // ROUNDS_PER_DRAW}") < preset.subsample)
     forest = RandomForestRegressor(
         labelCol="_target", weightCol="_curvature", numTrees=1, bootstrap=False, maxDepth=preset.max_depth, maxBins=max_bins,
-        minWeightFractionPerNode=preset.leaf_share, featureSubsetStrategy=preset.feature_subset, seed=preset.seed + number,
+        minInstancesPerNode=preset.min_rows, featureSubsetStrategy=preset.feature_subset, seed=preset.seed + number,
     )
-    return forest.fit(drawn.select("features", target.alias("_target"), (F.col("_w") * p * (1 - p)).alias("_curvature"))).trees[0]
+    tree = forest.fit(drawn.select("features", target.alias("_target"), (F.col("_w") * p * (1 - p)).alias("_curvature"))).trees[0]
+    return pruned_tree(tree, preset.leaves, preset.shrinkage, start / preset.step)
+
+
+def _advance(rows: DataFrame, tree: DecisionTreeRegressionModel, step: float) -> DataFrame:
+    """Move the running margin on by one tree."""
+    moved = tree.setPredictionCol("_tree").transform(rows)
+    return moved.withColumn("margin", F.col("margin") + F.lit(step) * F.col("_tree")).drop("_tree")
 
 
 def _as_classifier(trees: Sequence[DecisionTreeRegressionModel], step: float) -> GBTClassificationModel:
@@ -218,8 +228,8 @@ def fit_boosted(
 ) -> tuple[PipelineModel, BoostedMeta]:
     """Fit boosted trees, stopping once validation AUC has not improved for ``patience`` rounds.
 
-    The ensemble grows by one Spark ML regression tree a round. Fit and
-    validation rows carry their running margin, which is stored every
+    The ensemble grows by one Spark ML regression tree a round. Fit rows carry
+    their running margin in memory, which is written out every
     ``ROUNDS_PER_BLOCK`` rounds; the validation AUCs of those rounds come from
     one aggregation. The model kept is the ensemble cut after its best round.
     """
@@ -241,19 +251,19 @@ def fit_boosted(
     while last - best < preset.patience and last < preset.max_rounds:
         block: list[DecisionTreeRegressionModel] = []
         for number in range(len(trees) + 1, min(len(trees) + ROUNDS_PER_BLOCK, preset.max_rounds) + 1):
-            current = fit_data
-            if block:
-                current = _latest(_with_margins(fit_data, block, preset.step))
-            block.append(_next_tree(current, number, prior if number == 1 else 0.0, preset, max_bins, label))
+            block.append(_next_tree(fit_data, number, prior if number == 1 else 0.0, preset, max_bins, label))
+            moved = _advance(fit_data, block[-1], preset.step)
+            moved = (moved.checkpoint() if len(block) == ROUNDS_PER_BLOCK else moved).persist()
+            moved.count()
+            fit_data.unpersist()
+            fit_data = moved
         judged = _with_margins(valid_data, block, preset.step).checkpoint()
         staged = judged.select(label, F.posexplode("margins").alias("round", "margin"))
         found = {r["round"]: r["auc"] for r in roc_auc(staged, label, "margin", by=["round"]).select("round", "auc").collect()}
         aucs += [(len(trees) + i + 1, found.get(i)) for i in range(len(block))]
         trees += block
         best, last = early_stop(aucs, preset.patience, preset.max_rounds)
-        moved = _latest(_with_margins(fit_data, block, preset.step)).checkpoint().persist()
-        fit_data.unpersist()
-        fit_data, valid_data = moved, _latest(judged)
+        valid_data = _latest(judged)
     fit_data.unpersist()
     final = _as_classifier(trees[:best], preset.step)
     pipeline = PipelineModel(stages=[*prep.stages, final])
