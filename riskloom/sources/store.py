@@ -31,6 +31,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system, however it was written."""
+    fs, p = _fs(spark, path)
+    return str(fs.makeQualified(p))
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

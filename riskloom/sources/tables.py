@@ -3,7 +3,9 @@
 ``read_table`` reads headed CSV or Parquet. For CSV every column is read as
 text first, the usual missing-value tokens become NULL (``XNA`` is a real value
 and stays), and only then are columns cast, so a column holding ``NA`` is not
-mistaken for text. Floating NaN is normalised to NULL on every read, because
+mistaken for text. Quoted fields may hold line breaks, so one task reads each CSV
+file whole; large exports should come as several files. Broken records, with too
+few or too many fields or text in a number column, are set aside by ``read_csv``. Floating NaN is normalised to NULL on every read, because
 NULL is the only missing marker downstream.
 """
 
@@ -23,6 +25,8 @@ NA_TOKENS = [
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 
+BROKEN = "_broken_record"
+
 # The loan tables this library works on, by name.
 LOAN_TABLES = (
     "applications",
@@ -84,14 +88,28 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
         return _nan_to_null(df)
     if fmt != "csv":
         raise ValueError(f"unsupported format {fmt}")
-    text = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
-    text = text.select(
-        *[F.when(F.col(c).isin(NA_TOKENS), F.lit(None)).otherwise(F.col(c)).alias(c) for c in text.columns]
-    )
-    target = schema or _infer_csv_types(spark, text)
-    by_name = {f.name: f.dataType for f in target.fields}
-    out = text.select(*[F.col(c).cast(by_name.get(c, T.StringType())).alias(c) for c in text.columns])
-    return _nan_to_null(out)
+    return read_csv(spark, path, schema)[0]
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> tuple[DataFrame, DataFrame]:
+    """The typed records of headed CSV files, and the text (``record``) of the broken ones.
+
+    Without a ``schema``, columns are long, double or string, as their values allow.
+    """
+    options = {"header": True, "escape": '"', "multiLine": True, "columnNameOfCorruptRecord": BROKEN}
+    names = spark.read.options(**options).csv(path).columns
+    layout = T.StructType([T.StructField(n, T.StringType()) for n in (*names, BROKEN)])
+    raw = spark.read.options(**options).schema(layout).csv(path)
+    missing = lambda c: F.when(F.col(c).isin(NA_TOKENS), F.lit(None)).otherwise(F.col(c))
+    text = raw.select(*[missing(c).alias(c) for c in names], BROKEN)
+    target = schema or _infer_csv_types(spark, text.where(F.col(BROKEN).isNull()).drop(BROKEN))
+    kinds = {f.name: f.dataType for f in target.fields}
+    typed = {c: F.col(c).try_cast(kinds[c]) if c in kinds else F.col(c) for c in names}
+    unread = [F.col(c).isNotNull() & typed[c].isNull() for c in names]
+    broken = F.col(BROKEN).isNotNull() | F.greatest(F.lit(False), F.lit(False), *unread)
+    record = F.coalesce(BROKEN, F.to_csv(F.struct(*names)))
+    good = text.where(~broken).select(*[typed[c].alias(c) for c in names])
+    return _nan_to_null(good), text.where(broken).select(record.alias("record"))
 
 
 def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
