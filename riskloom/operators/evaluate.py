@@ -193,3 +193,30 @@ def borderline_cases(scored: DataFrame, t: float = 0.5, band: float = 0.02, scor
     """Rows whose score lies strictly within ``band`` of the cut-off."""
     lo, hi = round(t - band, 10), round(t + band, 10)
     return scored.where((F.col(score) > F.lit(lo)) & (F.col(score) < F.lit(hi)))
+
+
+def placements(scored: DataFrame, key: str, label: str = "label", score: str = "score") -> DataFrame:
+    """(key, label, placement): the share of the other class that a row is ranked on the right side of, ties as half.
+
+    Its mean over either class is the AUC.
+    """
+    counts = score_counts(scored, label, score)
+    totals = counts.agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")).first()
+    below = running_sums(counts, [score], ["pos", "neg"])
+    beaten = F.try_divide(F.col("cum_neg") - F.col("neg") / 2, F.lit(float(totals["neg"] or 0)))
+    beating = F.try_divide(F.lit(float(totals["pos"] or 0)) - F.col("cum_pos") + F.col("pos") / 2, F.lit(float(totals["pos"] or 0)))
+    ranked = scored.select(key, label, score).join(below.select(score, beaten.alias("_beaten"), beating.alias("_beating")), score)
+    return ranked.select(key, label, F.when(F.col(label) == 1, F.col("_beaten")).otherwise(F.col("_beating")).alias("placement"))
+
+
+def lift_error(model: DataFrame, baseline: DataFrame, key: str, label: str = "label", score: str = "score") -> float | None:
+    """Standard error of the gain in AUC of one score over another on the same rows; None if a class is empty.
+
+    This is the spread over redraws of the rows, taken from how much each row
+    moves the gain (the infinitesimal jackknife), so nothing is drawn at random.
+    """
+    other = placements(baseline, key, label, score).select(key, F.col("placement").alias("_other"))
+    moved = placements(model, key, label, score).join(other, key)
+    spread = moved.groupBy(label).agg((F.var_pop(F.col("placement") - F.col("_other")) / F.count(F.lit(1))).alias("part")).collect()
+    parts = [r["part"] for r in spread]
+    return sum(parts) ** 0.5 if len(parts) == 2 and None not in parts else None

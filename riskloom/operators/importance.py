@@ -25,15 +25,11 @@ def with_shares(imp: DataFrame, score: str = "gain") -> DataFrame:
 
 
 def features_needed(ranked: DataFrame, levels: Sequence[float] = (90.0, 95.0)) -> DataFrame:
-    """(level_pct, features_needed): features whose running share stays within the level, plus one.
-
-    The count is capped at the number of features (a level is never out of reach).
-    """
-    aggs = [F.count(F.lit(1)).alias("_all")]
-    aggs += [F.count_if(F.col("cumulative_pct") <= F.lit(float(lv))).alias(f"_l{i}") for i, lv in enumerate(levels)]
+    """(level_pct, features_needed): features whose running share stays within the level, plus one."""
+    aggs = [F.count_if(F.col("cumulative_pct") <= F.lit(float(lv))).alias(f"_l{i}") for i, lv in enumerate(levels)]
     row = ranked.agg(*aggs)
     entries = F.array(*[
-        F.struct(F.lit(float(lv)).alias("level_pct"), F.least(F.col(f"_l{i}") + 1, F.col("_all")).cast("int").alias("features_needed"))
+        F.struct(F.lit(float(lv)).alias("level_pct"), (F.col(f"_l{i}") + 1).cast("int").alias("features_needed"))
         for i, lv in enumerate(levels)
     ])
     return row.select(F.inline(entries))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import feature_family
 from riskloom.operators.clean import (
     apply_cleaning,
-    category_domain_table,
     constant_columns,
     fit_cleaning,
     label_code_table,
@@ -164,12 +163,6 @@ def collinear_features(spark: SparkSession, base_dir: str, threshold: float = 0.
     return first.select(F.col("col_b").alias("column_name"), F.col("_f.col_a").alias("partner"), F.col("_f.r").alias("r"))
 
 
-def category_domains(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sorted observed values of every categorical application column, saved for serving."""
-    apps = table(spark, base_dir, "applications")
-    return publish_table(spark, category_domain_table(apps, string_columns(apps)), "category_domains")
-
-
 def sparse_column_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing share of every matrix column with flags above 40% and 70% (nothing dropped)."""
     from riskloom.operators.clean import missing_table

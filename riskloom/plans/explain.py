@@ -7,14 +7,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators.interactions import INTERACTION_SCHEMA, interaction_mapper
 from riskloom.operators.quantiles import exact_quantiles
 from riskloom.operators.shapley import SHAP_SCHEMA, prepare, shap_mapper
-from riskloom.operators.train import BoostedMeta
+from riskloom.operators.train import PRESETS, BoostedMeta
 from riskloom.operators.trees import node_table, tree_arrays
 from riskloom.plans.evaluation import SEED
-from riskloom.plans.inputs import FEATURE_TABLES, KEY, LABEL, table_paths
+from riskloom.plans.inputs import KEY, LABEL
 from riskloom.plans.models import _boosted, scored, served_model, test_rows
-from riskloom.sources.store import fingerprint, publish_table, stored_table
+from riskloom.session import input_key
+from riskloom.sources.store import publish_table, stored_table
 
 TOP_FEATURES = 20
 WATERFALL_SIZE = 15
@@ -30,15 +32,28 @@ def attributions_for(spark: SparkSession, pipe: PipelineModel, meta: BoostedMeta
     return feats.mapInArrow(shap_mapper(prepared, meta.features, KEY), SHAP_SCHEMA)
 
 
-def shap_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Path-dependent Shapley values (log-odds) of the served model for every test applicant."""
-    key = fingerprint(spark, table_paths(base_dir, FEATURE_TABLES), "shap-v1")
+def feature_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of features by how much the served model's margin depends on both together, over all test applicants."""
+    pipe, meta, folder = served_model(spark, base_dir)
+    prepared = prepare(tree_arrays(node_table(spark, f"{folder}/gbt"), meta.weights, len(meta.weights)), scale=2.0)
+    rows = PipelineModel(stages=pipe.stages[:-1]).transform(test_rows(spark, base_dir)).select(vector_to_array("features").alias("x"))
+    sums = rows.mapInArrow(interaction_mapper(prepared, len(meta.features)), INTERACTION_SCHEMA)
+    found = {(r["a"], r["b"]): r["total"] for r in sums.groupBy("a", "b").agg(F.sum("total").alias("total")).collect()}
+    applicants = found.pop((-1, -1), 0.0)
+    pairs = [
+        (*sorted((one, other)), found.get((i, j), 0.0) / applicants if applicants else None)
+        for i, one in enumerate(meta.features) for j, other in enumerate(meta.features) if i < j
+    ]
+    ranked = sorted(pairs, key=lambda p: (-(p[2] or 0.0), p[0], p[1]))
+    schema = "feature_a string, feature_b string, mean_abs_interaction double, rank int"
+    return spark.createDataFrame([(*p, i) for i, p in enumerate(ranked, 1)], schema)
 
-    def build() -> DataFrame:
-        pipe, meta, folder = served_model(spark, base_dir)
-        return attributions_for(spark, pipe, meta, folder, test_rows(spark, base_dir))
 
-    return stored_table(spark, "shap_values", key, build)
+def shap_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Path-dependent Shapley values (log-odds) of the served model for every test applicant."""
+    pipe, meta, folder = served_model(spark, base_dir)
+    key = input_key("shap-v2", folder)
+    return stored_table(spark, "shap_values", key, lambda: attributions_for(spark, pipe, meta, folder, test_rows(spark, base_dir)))
 
 
 def mean_abs_importance(phi: DataFrame) -> DataFrame:
@@ -154,11 +169,11 @@ def prune_and_retrain(spark: SparkSession, base_dir: str, q: float = 0.3, sample
     from riskloom.plans.evaluation import split_table
     from riskloom.plans.inputs import feature_matrix
 
-    pipe, meta, folder = _boosted(spark, base_dir, "full_depthwise")
+    pipe, meta, folder = _boosted(spark, base_dir, PRESETS["full_depthwise"])
     matrix = feature_matrix(spark, base_dir)
     train_ids = split_table(spark, base_dir).where(F.col("split") == "train").select(KEY, LABEL)
     sample = sample_rows(train_ids, KEY, sample_size, SEED).select(KEY)
-    key = fingerprint(spark, table_paths(base_dir, FEATURE_TABLES), "prune-attr-v2", q, sample_size)
+    key = input_key("prune-attributions-v3", folder, sample_size)
     phi = stored_table(spark, "prune_attributions", key,
                        lambda: attributions_for(spark, pipe, meta, folder, matrix.join(sample, KEY)))
     imp = mean_abs_importance(phi)
@@ -167,9 +182,8 @@ def prune_and_retrain(spark: SparkSession, base_dir: str, q: float = 0.3, sample
     kept = [c for c in meta.features if c not in weak]
     manifest = spark.createDataFrame([(i + 1, c) for i, c in enumerate(kept)], "position int, feature string")
     publish_table(spark, manifest, "retained_features")
-    tag = ",".join(kept)
-    _, m_depth, _ = _boosted(spark, base_dir, "pruned_depthwise", kept, tag)
-    _, m_leaf, _ = _boosted(spark, base_dir, "pruned_leafwise", kept, tag)
+    _, m_depth, _ = _boosted(spark, base_dir, PRESETS["pruned_depthwise"], kept)
+    _, m_leaf, _ = _boosted(spark, base_dir, PRESETS["pruned_leafwise"], kept)
     rows = [
         ("full", len(meta.features), meta.extra.get("test_auc")),
         ("pruned_depthwise", len(kept), m_depth.extra.get("test_auc")),

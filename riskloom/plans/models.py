@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import feature_family
-from riskloom.operators.clean import FillRules, fit_cleaning, numeric_columns, string_columns
+from riskloom.operators.clean import numeric_columns, string_columns
 from riskloom.operators.evaluate import roc_auc
 from riskloom.operators.importance import annotate_importance, features_needed, with_shares
 from riskloom.operators.sampling import stratified_split
 from riskloom.operators.train import (
     PRESETS,
     BoostedMeta,
+    BoostedPreset,
     LogisticMeta,
     coefficient_table,
     fit_boosted,
@@ -33,7 +34,17 @@ from riskloom.operators.train import (
 )
 from riskloom.operators.trees import node_table, tree_importance
 from riskloom.plans.evaluation import split_table
-from riskloom.plans.inputs import FEATURE_TABLES, KEY, LABEL, build_feature_matrix, feature_matrix, table, table_paths
+from riskloom.plans.inputs import (
+    FEATURE_TABLES,
+    KEY,
+    LABEL,
+    Preparation,
+    build_feature_matrix,
+    complete_preparation,
+    feature_matrix,
+    table,
+    table_paths,
+)
 from riskloom.sources.store import (
     fingerprint,
     model_folder,
@@ -70,15 +81,16 @@ def _auc(df: DataFrame) -> float | None:
     return roc_auc(df, LABEL, "probability").first()["auc"]
 
 
-def _boosted(spark: SparkSession, base_dir: str, preset_name: str, features: list[str] | None = None,
-             tag: str = "") -> tuple[PipelineModel, BoostedMeta, str]:
-    preset = PRESETS[preset_name]
-    key = fingerprint(spark, table_paths(base_dir, FEATURE_TABLES), "boosted-v2", preset_name, tag)
-    folder = model_folder(spark, preset_name, key)
+def _boosted(spark: SparkSession, base_dir: str, preset: BoostedPreset, features: list[str] | None = None,
+             judged: bool = True) -> tuple[PipelineModel, BoostedMeta, str]:
+    """A boosted model with these settings, trained once per input; ``judged`` ones record their AUC on the test rows."""
+    settings = json.dumps([asdict(preset), features])
+    key = fingerprint(spark, table_paths(base_dir, FEATURE_TABLES), "boosted-v4", settings)
+    folder = model_folder(spark, preset.name, key)
     if folder:
         pipe, meta = load_boosted(spark, folder)
         return pipe, meta, folder
-    folder = new_model_folder(spark, preset_name, key)
+    folder = new_model_folder(spark, preset.name, key)
     matrix = feature_matrix(spark, base_dir)
     if features is None:
         skip = [KEY, LABEL]
@@ -91,19 +103,19 @@ def _boosted(spark: SparkSession, base_dir: str, preset_name: str, features: lis
     train, test = _split_rows(spark, base_dir, matrix)
     fit_rows, valid_rows = _fit_valid(train)
     pipe, meta = fit_boosted(spark, fit_rows, valid_rows, numeric, categorical, features, preset, folder)
-    meta.extra["test_auc"] = _auc(scored(pipe, test))
-    meta.extra["train_auc"] = _auc(scored(pipe, train))
-    if preset_name == "served":
-        rules = fit_cleaning(table(spark, base_dir, "applications"))
-        meta.extra["cleaning"] = asdict(rules)
-        meta.extra["matrix_columns"] = matrix.columns
+    meta.extra["settings"] = asdict(preset)
+    if judged:
+        meta.extra["test_auc"] = _auc(scored(pipe, test))
+        meta.extra["train_auc"] = _auc(scored(pipe, train))
+    if preset.name == "served":
+        complete_preparation(spark, base_dir).save(spark, folder)
     save_meta(spark, folder, meta)
     return pipe, meta, folder
 
 
 def served_model(spark: SparkSession, base_dir: str) -> tuple[PipelineModel, BoostedMeta, str]:
     """The boosted default model served for decisions (trained once per input)."""
-    return _boosted(spark, base_dir, "served")
+    return _boosted(spark, base_dir, PRESETS["served"])
 
 
 def test_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -125,26 +137,22 @@ def boosting_best_iteration(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "round int, valid_auc double, is_best boolean")
 
 
-def application_features(spark: SparkSession, base_dir: str, entity: str, meta: BoostedMeta) -> DataFrame:
-    """Feature matrix rows of ``entity`` built with the saved cleaning rules and column set."""
-    rules = FillRules(**meta.extra["cleaning"])
-    rows = build_feature_matrix(spark, base_dir, entity, rules)
-    cols = []
-    for c in meta.extra["matrix_columns"]:
-        if c == LABEL and c not in rows.columns:
-            continue
-        cols.append(F.col(c) if c in rows.columns else F.lit(None).alias(c))
-    return rows.select(*cols)
+def score_applicants(spark: SparkSession, folder: str, base_dir: str, entity: str = "applications_test") -> DataFrame:
+    """Default probability of the applicants in ``base_dir`` by the model saved in ``folder``.
+
+    Their features are built with the preparation saved with the model: its fill
+    values and columns, with a count of 0 for categories that no longer occur.
+    """
+    rows = build_feature_matrix(spark, base_dir, entity, Preparation.load(spark, folder))
+    return scored(PipelineModel.load(f"{folder}/pipeline"), rows, keep=(KEY,)).select(
+        KEY, "probability", (F.col("probability") >= 0.5).cast("int").alias("predicted")
+    )
 
 
 def score_new_applications(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score the unlabelled applicants with the saved model and preprocessing; written out."""
-    pipe, meta, _ = served_model(spark, base_dir)
-    feats = application_features(spark, base_dir, "applications_test", meta)
-    out = scored(pipe, feats, keep=(KEY,)).select(
-        KEY, "probability", (F.col("probability") >= 0.5).cast("int").alias("predicted")
-    )
-    return publish_table(spark, out, "scored_applications")
+    _, _, folder = served_model(spark, base_dir)
+    return publish_table(spark, score_applicants(spark, folder, base_dir), "scored_applications")
 
 
 def _ranked_importance(imp: DataFrame) -> DataFrame:
@@ -153,7 +161,7 @@ def _ranked_importance(imp: DataFrame) -> DataFrame:
 
 def tree_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total split gain, split count, share and running share per feature of the importance model."""
-    _, meta, folder = _boosted(spark, base_dir, "importance")
+    _, meta, folder = _boosted(spark, base_dir, PRESETS["importance"])
     imp = tree_importance(node_table(spark, f"{folder}/gbt"), meta.features)
     return publish_table(spark, _ranked_importance(imp), "tree_feature_importance")
 

@@ -3,17 +3,17 @@ training profile, score them with the served model and decide."""
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import decide as dc
-from riskloom.operators.clean import numeric_columns, string_columns
-from riskloom.operators.quantiles import exact_medians, modes, to_long
 from riskloom.operators.train import probability_column
 from riskloom.plans import eda
-from riskloom.plans.inputs import FEATURE_TABLES, KEY, LABEL, feature_matrix, table, table_paths
+from riskloom.plans.inputs import KEY, LABEL, Preparation, default_profile, feature_matrix, serving_profile, table
 from riskloom.plans.models import served_model
-from riskloom.sources.store import fingerprint, publish_table, stored_table
+from riskloom.session import input_key, workspace
+from riskloom.sources.store import fingerprint, is_folder, publish_table, qualified_path
 
 REQUEST_KEY = "request_id"
 
@@ -145,41 +145,6 @@ def reason_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     return dc.reason_codes(valid, REQUEST_KEY)
 
 
-def default_profile(matrix: DataFrame, approximate: bool = False, accuracy: int = 10_000) -> DataFrame:
-    """(position, feature, kind, number_value, text_value): median or mode of every feature."""
-    spark = matrix.sparkSession
-    feats = [c for c in matrix.columns if c not in (KEY, LABEL)]
-    numeric = set(numeric_columns(matrix))
-    text = set(string_columns(matrix))
-    num_cols = [c for c in feats if c in numeric]
-    txt_cols = [c for c in feats if c in text]
-    names = spark.createDataFrame(
-        [(i + 1, c, "numeric" if c in numeric else "categorical") for i, c in enumerate(feats)],
-        "position int, feature string, kind string",
-    )
-    if approximate:
-        long = to_long(matrix, num_cols)
-        med = long.groupBy(F.col("column_name").alias("feature")).agg(
-            F.percentile_approx("value", 0.5, accuracy).alias("number_value")
-        )
-    else:
-        med = exact_medians(to_long(matrix, num_cols), ["column_name"], "value", "number_value").select(
-            F.col("column_name").alias("feature"), "number_value"
-        )
-    mo = modes(to_long(matrix, txt_cols, dtype="string"), ["column_name"], "value", "text_value").select(
-        F.col("column_name").alias("feature"), "text_value"
-    )
-    return names.join(med, "feature", "left").join(mo, "feature", "left").select(
-        "position", "feature", "kind", "number_value", "text_value"
-    )
-
-
-def serving_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Default value of every model feature (exact median or mode), stored with the model."""
-    key = fingerprint(spark, table_paths(base_dir, FEATURE_TABLES), "profile-v1")
-    return stored_table(spark, "serving_profile", key, lambda: default_profile(feature_matrix(spark, base_dir)))
-
-
 SERVING_DEFAULT_PROFILE_SQL = f"""WITH {eda.MATRIX_NUMBERS_SQL},
 feat AS (SELECT k.column_name, t.ordinal_position AS pos,
                 CASE WHEN k.data_type = 'VARCHAR' THEN 'categorical' ELSE 'numeric' END AS kind
@@ -204,33 +169,34 @@ def approx_serving_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 class RequestScorer:
-    """Everything fixed at training time that scoring a request needs (small, driver-held)."""
-
-    def __init__(self, spark: SparkSession, base_dir: str, threshold: float = dc.APPROVAL_THRESHOLD):
-        self.pipeline, self.meta, _ = served_model(spark, base_dir)
-        apps = table(spark, base_dir, "applications")
-        self.education = education_choices(apps)
-        self.organisations, self.educations = _domains(spark, base_dir)
-        prof = serving_profile(spark, base_dir).collect()
-        self.profile = {r["feature"]: (r["number_value"] if r["kind"] == "numeric" else r["text_value"]) for r in prof}
-        matrix = feature_matrix(spark, base_dir)
-        self.columns = [c for c in matrix.columns if c not in (KEY, LABEL)]
-        self.types = {f.name: f.dataType.simpleString() for f in matrix.schema.fields}
-        self.threshold = threshold
+    """Decides requests with a served model and the preparation saved with it; reads no training table."""
+
+    def __init__(self, spark: SparkSession, pipeline: PipelineModel, prepared: Preparation, threshold: float = dc.APPROVAL_THRESHOLD):
+        self.pipeline, self.prepared, self.threshold = pipeline, prepared, threshold
+        self.educations = prepared.domains.get("NAME_EDUCATION_TYPE", [])
+        self.organisations = prepared.domains.get("ORGANIZATION_TYPE", [])
+        self.education = self.educations[:4]
+        self.columns = [c for c in prepared.columns if c not in (KEY, LABEL)]
+
+    @classmethod
+    def trained_on(cls, spark: SparkSession, base_dir: str) -> RequestScorer:
+        """A scorer with the served model of these tables, which is trained if need be."""
+        pipeline, _, folder = served_model(spark, base_dir)
+        return cls(spark, pipeline, Preparation.load(spark, folder))
 
     def validate(self, requests: DataFrame) -> DataFrame:
         return dc.validate_requests(requests, self.education)
 
     def score_valid(self, valid: DataFrame, keep=(REQUEST_KEY,)) -> DataFrame:
         mapped = dc.resolve_categories(dc.map_request_fields(valid), self.organisations, self.educations)
-        feats = dc.complete_features(mapped, self.profile, self.columns, self.types, keep=list(keep))
+        feats = dc.complete_features(mapped, self.prepared.profile, self.columns, self.prepared.columns, keep=list(keep))
         out = probability_column(self.pipeline.transform(feats)).select(*keep, "probability")
         return dc.decide(out, self.threshold)
 
 
 def score_loan_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decisions for the valid requests; quarantine, decisions and reason codes are written."""
-    scorer = RequestScorer(spark, base_dir)
+    scorer = RequestScorer.trained_on(spark, base_dir)
     checked = scorer.validate(unique_requests(spark, base_dir))
     publish_table(spark, checked.where(~F.col("valid")), "quarantined_requests")
     valid = checked.where(F.col("valid"))
@@ -242,18 +208,23 @@ def score_loan_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_loan_request_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decide the request table as a stream and return the drained decisions sink.
 
-    Sinks and checkpoints live below the workspace under a key of the input, so
-    running the job again resumes from its checkpoint instead of deciding twice.
+    Sinks and checkpoints live below the workspace under a name of the request
+    folder, so the job resumes from its checkpoint when more files have arrived
+    there, in this session or a later one, and whatever model is served by then.
+    A table kept in a single file is new input whenever that file changes.
     """
-    from riskloom.session import workspace
     from riskloom.streaming.requests import drain, start_request_scoring
 
-    key = fingerprint(spark, table_paths(base_dir, [*FEATURE_TABLES, "loan_requests"]), "stream-v1")
+    path = f"{base_dir.rstrip('/')}/loan_requests.parquet"
+    source, folder = stream_source(spark, path)
+    key = input_key(qualified_path(spark, path)) if folder else fingerprint(spark, [path])
     root = f"{workspace(spark)}/streams/{key}"
-    scorer = RequestScorer(spark, base_dir)
-    # A file source takes a folder or a glob; this glob matches exactly the one request table.
-    source = f"{base_dir.rstrip('/')}/loan_requests.parque[t]"
-    queries = start_request_scoring(spark, scorer, source,
-                                    f"{root}/decisions", f"{root}/quarantine", f"{root}/checkpoints")
-    drain(queries)
+    scorer = RequestScorer.trained_on(spark, base_dir)
+    drain(start_request_scoring(spark, scorer, source, f"{root}/decisions", f"{root}/quarantine", f"{root}/checkpoints"))
     return spark.read.parquet(f"{root}/decisions")
+
+
+def stream_source(spark: SparkSession, path: str) -> tuple[str, bool]:
+    """What a file stream reads for a table: its folder, or a glob that matches its one file; and which it is."""
+    folder = is_folder(spark, path)
+    return (path if folder else f"{path[:-1]}[{path[-1]}]"), folder

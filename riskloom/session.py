@@ -10,9 +10,7 @@ own.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -46,24 +44,18 @@ def _is_local(spark: SparkSession) -> bool:
 def workspace(spark: SparkSession) -> str:
     """The shared folder for artefacts of this session.
 
-    Order of precedence: ``spark.riskloom.workspace``, the context's checkpoint
-    folder, ``spark.checkpoint.dir``. A local session with none of them set gets
-    a new folder under the system temporary directory, which then also becomes
-    its checkpoint folder.
+    Order of precedence: ``spark.riskloom.workspace``, ``spark.checkpoint.dir``,
+    the context's checkpoint folder. A configured folder is used itself, so that
+    later applications with the same setting find what earlier ones stored. A
+    local session with none of them set gets a new folder under the system
+    temporary directory, which then also becomes its checkpoint folder.
     """
-    conf = spark.conf.get(WORKSPACE_CONF, None)
     sc = spark.sparkContext
-    if conf:
+    folder = spark.conf.get(WORKSPACE_CONF, None) or sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if folder:
         if not sc.getCheckpointDir():
-            sc.setCheckpointDir(f"{conf.rstrip('/')}/checkpoints")
-        return conf.rstrip("/")
-    ckpt = sc.getCheckpointDir()
-    if ckpt:
-        return ckpt.rstrip("/")
-    ckpt = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if ckpt:
-        sc.setCheckpointDir(ckpt)
-        return ckpt.rstrip("/")
+            sc.setCheckpointDir(f"{folder.rstrip('/')}/checkpoints")
+        return folder.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
             "set spark.checkpoint.dir (or spark.riskloom.workspace) to a folder shared by all executors"
@@ -78,9 +70,3 @@ def input_key(*parts: object) -> str:
     """A short stable key naming artefacts derived from the given inputs."""
     text = "|".join(str(p) for p in parts)
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
-
-
-def fresh_path(spark: SparkSession, *names: str) -> str:
-    """A new, not yet existing path below the workspace for one write."""
-    base = os.path.join(workspace(spark), *names)
-    return os.path.join(base, uuid.uuid4().hex)

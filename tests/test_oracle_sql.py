@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import assert_same_rows, duck
 
-from riskloom.plans import eda, evaluation, features, serving
+from riskloom.plans import eda, evaluation, features, inputs, serving
 
 CASES = {
     "late_payment_bands": (features.default_rate_by_late_payment_band, features.LATE_BANDS_SQL),
@@ -23,7 +23,7 @@ CASES = {
     "class_balance": (eda.class_balance_report, eda.CLASS_BALANCE_SQL),
     "missing_summary": (eda.missing_summary_report, eda.MISSING_SUMMARY_SQL),
     "category_value_distribution": (eda.category_value_distribution, eda.CATEGORY_VALUE_DISTRIBUTION_SQL),
-    "category_domains": (eda.category_domains, eda.CATEGORY_DOMAINS_SQL),
+    "category_domains": (inputs.category_domains, eda.CATEGORY_DOMAINS_SQL),
     "categorical_label_codes": (eda.categorical_label_codes, eda.CATEGORICAL_LABEL_CODES_SQL),
     "imputation_values": (eda.imputation_values, eda.IMPUTATION_VALUES_SQL),
     "describe_numeric": (eda.describe_applications, eda.DESCRIBE_NUMERIC_SQL),

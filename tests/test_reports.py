@@ -28,8 +28,8 @@ def test_shares_and_features_needed(spark):
     assert list(pdf.feature) == ["a", "b", "c", "d", "e", "f"]
     assert np.allclose(pdf.cumulative_pct, [50, 80, 90, 96, 100, 100])
     need = dict(features_needed(ranked, (90.0, 95.0, 100.0)).toPandas().values.tolist())
-    # 90%: a, b, c stay within, so 3 + 1; 95%: still 3 + 1; 100%: all six within, capped at six.
-    assert need == {90.0: 4, 95.0: 4, 100.0: 6}
+    # 90%: a, b, c stay within, so 3 + 1; 95%: still 3 + 1; 100%: all six stay within, so 6 + 1.
+    assert need == {90.0: 4, 95.0: 4, 100.0: 7}
 
 
 def test_annotate_importance_falls_back_to_family(spark):

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pandas as pd
 from conftest import assert_same_rows
 
 from riskloom.operators import decide as dc
 from riskloom.plans import models, serving
-from riskloom.streaming.requests import REQUEST_SCHEMA
+from riskloom.plans.inputs import Preparation, build_feature_matrix
+from riskloom.streaming.requests import REQUEST_SCHEMA, drain, start_request_scoring
 
 # Made-up requests for the test: one clean row and rows breaking one or more rules.
 REQUESTS = [
@@ -96,3 +99,30 @@ def test_quarantine_and_decisions_cover_all_requests(spark, tiny_dir):
     assert checked.request_id.is_unique and set(checked.request_id) == set(raw.request_id.dropna())
     decided = serving.score_loan_requests(spark, tiny_dir).select("request_id").toPandas()
     assert set(decided.request_id) == set(checked.loc[checked.valid, "request_id"])
+
+
+def test_saved_preparation_keeps_vanished_categories(spark, tiny_dir, tmp_path):
+    _, _, folder = models.served_model(spark, tiny_dir)
+    for name in ("applications_test", "previous_application", "installments_payments", "pos_cash_balance", "credit_card_balance"):
+        os.symlink(f"{tiny_dir}/{name}.parquet", f"{tmp_path}/{name}.parquet")
+    bureau = pd.read_parquet(f"{tiny_dir}/bureau.parquet")
+    bureau[bureau.CREDIT_ACTIVE != "Closed"].to_parquet(f"{tmp_path}/bureau.parquet")
+    # The new folder has no applications table, so nothing can be fitted again.
+    rows = build_feature_matrix(spark, str(tmp_path), "applications_test", Preparation.load(spark, folder)).toPandas()
+    assert set(rows.BUREAU_CLOSED.dropna()) == {0} and rows.BUREAU_CREDIT_COUNT.max() > 0
+    scored = models.score_applicants(spark, folder, str(tmp_path)).toPandas()
+    assert set(scored.SK_ID_CURR) == set(rows.SK_ID_CURR) and scored.probability.between(0, 1).all()
+
+
+def test_stream_resumes_with_new_requests_and_a_copy(spark, tiny_dir, tmp_path):
+    scorer = serving.RequestScorer.trained_on(spark, tiny_dir)
+    requests = spark.read.parquet(f"{tiny_dir}/loan_requests.parquet").orderBy("received_at", "request_id").toPandas()
+    half = len(requests) // 2
+    # Made up: the last request before the stop is delivered again after it.
+    parts = [requests[:half], requests[half - 1 :]]
+    for session, part in zip((spark, spark.newSession()), parts):
+        session.createDataFrame(part, REQUEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/requests")
+        drain(start_request_scoring(session, scorer, f"{tmp_path}/requests", *(f"{tmp_path}/{x}" for x in ("decisions", "quarantine", "checkpoints"))))
+    sinks = [spark.read.parquet(f"{tmp_path}/{x}").select("request_id").toPandas().request_id for x in ("decisions", "quarantine")]
+    decided = pd.concat(sinks)
+    assert decided.is_unique and set(decided) == set(requests.request_id)
