@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -46,3 +48,14 @@ def test_feature_interactions_rank_all_pairs(spark, tiny_dir):
     features = models.served_model(spark, tiny_dir)[1].features
     assert len(got) == len(features) * (len(features) - 1) // 2 and (got.feature_a < got.feature_b).all()
     assert list(got["rank"]) == list(range(1, len(got) + 1)) and (np.diff(got.mean_abs_interaction) <= 0).all()
+
+
+def test_tuning_judges_only_the_winner_on_test_rows(spark, tiny_dir, monkeypatch):
+    # Few rounds are enough to see the choice.
+    monkeypatch.setitem(comparison.PRESETS, "served", replace(comparison.PRESETS["served"], max_rounds=3, patience=2))
+    got = comparison.tune_boosted_model(spark, tiny_dir).toPandas().sort_values(["leaves", "learning_rate"])
+    assert list(zip(got.leaves, got.learning_rate)) == [(31, 0.05), (31, 0.1), (64, 0.05), (64, 0.1)]
+    best = got.sort_values("valid_auc", ascending=False, kind="stable").iloc[0]
+    assert best.is_best and got.is_best.sum() == 1 and (got.test_auc.notna() == got.is_best).all()
+    trace = dict(map(tuple, models.served_model(spark, tiny_dir)[1].trace))
+    assert (got.iloc[0].best_round, got.iloc[0].valid_auc) == (max(trace, key=lambda r: (trace[r], -r)), max(trace.values()))
