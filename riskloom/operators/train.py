@@ -17,7 +17,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import uniform_hash
 from riskloom.operators.evaluate import roc_auc
+from riskloom.operators.newton import fit_logistic
 from riskloom.operators.pruning import pruned_tree
 from riskloom.operators.quantiles import exact_medians, modes, to_long
 from riskloom.operators.trees import early_stop
@@ -302,11 +303,7 @@ class LogisticMeta:
 
 def fit_logistic_baseline(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
                           label: str = LABEL) -> tuple[PipelineModel, LogisticMeta]:
-    """Median fill, sorted label codes, standard scaling, L2 logistic regression with C = 1.
-
-    The objective 0.5 |w|^2 + sum of log-losses equals MLlib's mean loss with
-    regParam = 1 / n and no internal standardisation (the inputs are already scaled).
-    """
+    """Median fill, sorted label codes, standard scaling, L2 logistic regression with C = 1."""
     med = train_medians(train, numeric)
     fills = [f"coalesce(CAST({_q(c)} AS DOUBLE), {_lit(med[c] or 0.0)}) AS {_q(c + '__f')}" for c in numeric]
     fills += [f"coalesce({_q(c)}, 'Missing') AS {_q(c + '__s')}" for c in categorical]
@@ -329,11 +326,8 @@ def fit_logistic_baseline(train: DataFrame, numeric: Sequence[str], categorical:
         scaled.append(f"({_q(c)} - {_lit(m)}) / {_lit(s)} AS {_q(c + '__z')}")
     scale = SQLTransformer(statement=f"SELECT *, {', '.join(scaled)} FROM __THIS__")
     assemble = VectorAssembler(inputCols=[c + "__z" for c in coded], outputCol="features")
-    n = train.count()
-    lr = LogisticRegression(labelCol=label, featuresCol="features", regParam=1.0 / max(n, 1), elasticNetParam=0.0,
-                            standardization=False, maxIter=1000, tol=1e-10, fitIntercept=True)
-    rest = Pipeline(stages=[scale, assemble, lr]).fit(staged)
-    model = PipelineModel(stages=[*prep.stages, *rest.stages])
+    ready = PipelineModel(stages=[*prep.stages, scale, assemble])
+    model = PipelineModel(stages=[*ready.stages, fit_logistic(ready.transform(train), label)])
     names = list(numeric) + list(categorical)
     return model, LogisticMeta("baseline", list(numeric), list(categorical), names)
 
@@ -358,11 +352,8 @@ def fit_logistic_balanced(train: DataFrame, numeric: Sequence[str], categorical:
                                     dropLast=True, handleInvalid="error"))
         inputs += [c + "__oh" for c in categorical]
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-    total_w = sum(w[k] * v for k, v in counts.items())
-    stages.append(LogisticRegression(labelCol=label, featuresCol="features", weightCol="_w",
-                                     regParam=1.0 / max(total_w, 1.0), elasticNetParam=0.0, standardization=False,
-                                     maxIter=1000, tol=1e-8, fitIntercept=True))
-    model = Pipeline(stages=stages).fit(train)
+    prep = Pipeline(stages=stages).fit(train)
+    model = PipelineModel(stages=[*prep.stages, fit_logistic(prep.transform(train), label, "_w")])
     names = list(numeric)
     for st in model.stages:
         if hasattr(st, "labelsArray"):

@@ -187,7 +187,7 @@ def importance_by_family(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _logistic(spark: SparkSession, base_dir: str, kind: str) -> tuple[PipelineModel, LogisticMeta, str]:
-    key = fingerprint(spark, table_paths(base_dir, FEATURE_TABLES), "logistic-v2", kind)
+    key = fingerprint(spark, table_paths(base_dir, FEATURE_TABLES), "logistic-v3", kind)
     folder = model_folder(spark, f"logistic_{kind}", key)
     if folder:
         meta = LogisticMeta(**json.loads(read_text(spark, f"{folder}/meta.json")))
