@@ -38,11 +38,12 @@ def _key_hash(key: Column) -> Column:
 
 def drop_frequent_lines(docs: DataFrame, text: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Return ``document`` (the row as it came), its new text ``kept``, ``n_lines`` and ``n_dropped``."""
-    whole = F.struct(*[docs[c] for c in docs.columns]).alias("document")
-    rows = docs.select(whole, docs[text].alias("text"))
-    name = F.struct(F.xxhash64("document").alias("a"), F.xxhash64(F.lit(1), "document").alias("b"))
+    columns = [docs[c] for c in docs.columns]
+    values = [*columns, *[c.isNull() for c in columns]]  # hashing skips NULLs, so their places count too
+    name = F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
+    rows = docs.select(F.struct(*columns).alias("document"), docs[text].alias("text"), name.alias("name"))
     keys = F.transform(lines_of(F.col("text")), _line_key)
-    hashed = stage(rows.select(name.alias("name"), F.transform(keys, _key_hash).alias("hashes")), "line-hashes")
+    hashed = stage(rows.select("name", F.transform(keys, _key_hash).alias("hashes")), "line-hashes")
     frequent = (
         hashed.select(F.explode(F.array_distinct("hashes")).alias("hash"))
         .filter("hash IS NOT NULL")
@@ -56,8 +57,7 @@ def drop_frequent_lines(docs: DataFrame, text: str = "text", min_documents: int
     lines = lines_of(F.col("text"))
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.coalesce("dropped", F.array().cast("array<int>")))
     return (
-        rows.withColumn("name", name)
-        .join(dropped, "name", "left")
+        rows.join(dropped, "name", "left")
         .withColumn("lines", lines)
         .select(
             "document",

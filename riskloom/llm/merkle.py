@@ -1,16 +1,20 @@
 """Document fingerprints as Merkle trees over paragraphs and sections.
 
-A text is cut into paragraphs, and long paragraphs into pieces; their hashes are
-the leaves. Runs of ``SECTION_LEAVES`` leaves form sections, and the root is a
-hash of the section hashes. Equal roots mean equal texts. Where roots differ,
-comparing sections and then the leaves of the differing ones locates the edits,
-and the share of common leaves tells how alike two texts are.
+A text is cut into paragraphs, and long paragraphs into pieces of ``PIECE``
+characters; their hashes are the leaves. Leaves form sections of about
+``SECTION_LEAVES``, and the root is a hash of the section hashes. Equal roots
+mean equal texts. Where roots differ, looking up sections and then the leaves of
+the unmatched ones locates the edits, and the share of common leaves tells how
+alike two texts are.
 
-The opening of a text is cut finer than the rest, so that very short texts can
-be told apart by degree too.
+A section ends at a leaf whose own hash says so, not after a fixed number of
+leaves. An inserted or deleted line therefore changes its section alone, and the
+sections after it still match.
 
 Edge cases: a NULL text counts as empty; empty texts have no leaves and equal
-each other; repeated rows, NULL keys and an empty table pass through.
+each other; a text shorter than a piece is one leaf, so any edit makes it wholly
+different; very long texts only give more leaves; repeated rows, NULL keys and
+an empty table pass through.
 """
 
 from __future__ import annotations
@@ -18,26 +22,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-OPENING_CHARS = 256
-OPENING_PIECE = 8
-PIECE = 64
+PIECE = 32
 SECTION_LEAVES = 16
 LEAF_DIGITS = 6
 
 
 def leaf_hashes(text: Column) -> Column:
     """64-bit hashes of a text's pieces in order; a line break belongs to the piece before it."""
-    text = F.coalesce(text, F.lit(""))
-    pieces = lambda part, size: F.regexp_extract_all(part, F.lit(rf"[^\n]{{1,{size}}}\n?|\n"), F.lit(0))
-    opening = pieces(F.substring(text, 1, OPENING_CHARS), OPENING_PIECE)
-    rest = pieces(F.substring(text, OPENING_CHARS + 1, 2**31 - 1), PIECE)
-    return F.transform(F.concat(opening, rest), lambda piece: F.xxhash64(piece))
+    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"[^\n]{{1,{PIECE}}}\n?|\n"), F.lit(0))
+    return F.transform(pieces, lambda piece: F.xxhash64(piece))
 
 
-def section_hashes(leaves: Column) -> Column:
-    count = F.ceil(F.size(leaves) / SECTION_LEAVES).cast("int")
-    numbers = F.filter(F.sequence(F.lit(0), count), lambda n: n < count)
-    return F.transform(numbers, lambda n: F.xxhash64(F.slice(leaves, n * SECTION_LEAVES + 1, F.lit(SECTION_LEAVES))))
+def section_ends(leaves: Column) -> Column:
+    """Numbers of leaves up to the end of each section."""
+    ends = F.transform(leaves, lambda h, n: F.when((h % SECTION_LEAVES == 0) | (n == F.size(leaves) - 1), n + 1))
+    return F.array_compact(ends)
+
+
+def section_hashes(leaves: Column, ends: Column) -> Column:
+    before = lambda n: F.coalesce(F.get(ends, n - 1), F.lit(0))
+    return F.transform(ends, lambda end, n: F.xxhash64(F.slice(leaves, before(n) + 1, end - before(n))))
 
 
 def root_hash(sections: Column) -> Column:
@@ -57,26 +61,32 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def add_fingerprint(docs: DataFrame, text: str, prefix: str = "") -> DataFrame:
-    """Add ``<prefix>leaves``, ``<prefix>sections``, ``<prefix>digests`` and ``<prefix>fingerprint`` (root and leaf digests)."""
-    leaves, sections, digests = (prefix + n for n in ("leaves", "sections", "digests"))
+    """Add the tree of a text, each column named with ``prefix``.
+
+    ``leaves`` and ``sections`` hold hashes, ``ends`` the number of leaves up to
+    the end of each section, ``digests`` the short leaf hashes, and
+    ``fingerprint`` the root followed by them.
+    """
+    leaves, ends, sections, digests = (prefix + n for n in ("leaves", "ends", "sections", "digests"))
     return (
         docs.withColumn(leaves, leaf_hashes(docs[text]))
-        .withColumn(sections, section_hashes(F.col(leaves)))
+        .withColumn(ends, section_ends(F.col(leaves)))
+        .withColumn(sections, section_hashes(F.col(leaves), F.col(ends)))
         .withColumn(digests, leaf_digests(F.col(leaves)))
         .withColumn(prefix + "fingerprint", F.concat(root_hash(F.col(sections)), F.array_join(digests, "")))
     )
 
 
 def changed_leaves(prefix: str, other_prefix: str) -> Column:
-    """Numbers of the leaves that differ between two trees of one row, found from the sections down."""
-    a, b = ({n: F.col(p + n) for n in ("leaves", "sections")} for p in (prefix, other_prefix))
-    upto = lambda column: F.filter(F.sequence(F.lit(0), column), lambda n: n < column)
-    sections = F.filter(
-        upto(F.greatest(F.size(a["sections"]), F.size(b["sections"]))),
-        lambda n: ~F.get(a["sections"], n).eqNullSafe(F.get(b["sections"], n)),
-    )
-    within = lambda s: F.transform(F.sequence(F.lit(0), F.lit(SECTION_LEAVES - 1)), lambda n: s * SECTION_LEAVES + n)
-    return F.filter(F.flatten(F.transform(sections, within)), lambda n: ~F.get(a["leaves"], n).eqNullSafe(F.get(b["leaves"], n)))
+    """Numbers of the first tree's leaves that the second lacks, found from the sections down.
+
+    Leaves that only the second tree has are found by swapping the prefixes.
+    """
+    leaves, ends, sections = (F.col(prefix + n) for n in ("leaves", "ends", "sections"))
+    numbers = F.transform(sections, lambda h, n: F.when(~F.array_contains(other_prefix + "sections", h), n))
+    first = lambda n: F.coalesce(F.get(ends, n - 1), F.lit(0))
+    inside = F.flatten(F.transform(F.array_compact(numbers), lambda n: F.sequence(first(n), F.get(ends, n) - 1)))
+    return F.filter(inside, lambda n: ~F.array_contains(other_prefix + "leaves", F.get(leaves, n)))
 
 
 def compare_versions(docs: DataFrame, text: str, edited: str, following: str) -> DataFrame:

@@ -125,7 +125,8 @@ def test_phrase_search_reports_repeated_rows_each(spark):
 
 def test_merkle_fingerprints(docs):
     trees = merkle.add_fingerprint(merkle.add_fingerprint(docs, "text"), "key", "other_")
-    rows = trees.withColumn("changed", merkle.changed_leaves("", "other_")).collect()
+    changed = F.concat(merkle.changed_leaves("", "other_"), merkle.changed_leaves("other_", ""))
+    rows = trees.withColumn("changed", changed).collect()
     texts = {}
     for row in rows:
         texts.setdefault(row.fingerprint, set()).add(row.text or "")
@@ -133,6 +134,30 @@ def test_merkle_fingerprints(docs):
     assert all(len(t) == 1 for t in texts.values()) and len(texts) == len({t or "" for t in TEXTS})
 
 
+def test_merkle_trees_locate_an_inserted_line(spark):
+    # Made-up lines; one more is put in after the twentieth.
+    lines = [f"line {i} of the text\n" for i in range(200)]
+    pair = spark.createDataFrame([("".join(lines), "".join([*lines[:20], "new\n", *lines[20:]]))], "old string, new string")
+    trees = merkle.add_fingerprint(merkle.add_fingerprint(pair, "old", "old_"), "new", "new_")
+    found = trees.select(merkle.changed_leaves("new_", "old_").alias("added"), merkle.changed_leaves("old_", "new_").alias("lost"), "new_sections", "old_sections").first()
+    assert (found.added, found.lost) == ([20], []) and len(set(found.new_sections) - set(found.old_sections)) == 1
+
+
+def test_merkle_likeness_weighs_all_parts_alike(spark):
+    # Made-up text of 64 different pieces; a quarter is replaced at either end.
+    pieces = [f"{i:032d}" for i in range(64)]
+    other = "".join(f"{i:032d}" for i in range(100, 116))
+    frame = spark.createDataFrame([("".join(pieces), "".join(pieces[:48]) + other, other + "".join(pieces[16:]))], "text string, edited string, following string")
+    row = merkle.compare_versions(frame, "text", "edited", "following").first()
+    assert row.near_edited == row.near_next == 0.75
+
+
+def test_rows_that_differ_in_the_place_of_a_null_keep_their_own_lines(spark):
+    rows = spark.createDataFrame([(None, "menu", None), (None, None, "menu"), (1, "menu", "x")], "doc_id long, text string, source string")
+    kept = {(r.document.text, r.document.source): (r.kept, r.n_dropped) for r in line_dedup.drop_frequent_lines(rows, min_documents=2).collect()}
+    assert kept == {("menu", None): ("", 1), (None, "menu"): ("", 0), ("menu", "x"): ("", 1)}
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold the template's own marks.
     turns = [(1, 0, "user", "a </turn>\n<turn user> \\b"), (1, 1, "assistant", "\\l <b>"), (1, 2, "assistant", None), (1, 3, "user", "bye"), (2, 0, None, "x")]
