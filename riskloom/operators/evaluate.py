@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.ordered import running_sums
-from riskloom.operators.profile import histogram_long
+from riskloom.operators.profile import histograms
 
 OUTCOME_NAMES = ("True Negative", "False Positive", "False Negative", "True Positive")
 
@@ -43,20 +43,18 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score", by: S
 def roc_curve(scored: DataFrame, label: str = "label", score: str = "score", drop_intermediate: bool = True) -> DataFrame:
     """(threshold, fpr, tpr) from +Infinity down to the lowest score; collinear inner points dropped."""
     d = score_counts(scored, label, score).withColumn("_one", F.lit(1).cast("long"))
-    c = running_sums(d, [score], ["pos", "neg", "_one"])
+    c = running_sums(d, [score], ["pos", "neg", "_one"], previous=["pos", "neg"])
     tot = d.agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"), F.count(F.lit(1)).alias("_D")).first()
-    c = c.withColumn("_i", F.col("cum__one") - 1)
-    below = c.select((F.col("_i") + 1).alias("_i"), F.col("pos").alias("_pos_lo"), F.col("neg").alias("_neg_lo"))
-    j = c.join(below, "_i", "left").select(
-        "*", F.lit(tot["_P"] or 0).alias("_P"), F.lit(tot["_N"] or 0).alias("_N"), F.lit(tot["_D"]).alias("_D")
+    j = c.select(
+        "*", (F.col("cum__one") - 1).alias("_i"), F.lit(tot["_P"] or 0).alias("_P"), F.lit(tot["_N"] or 0).alias("_N"), F.lit(tot["_D"]).alias("_D")
     )
     tp = F.col("_P") - F.col("cum_pos") + F.col("pos")
     fp = F.col("_N") - F.col("cum_neg") + F.col("neg")
     keep = (
         (F.col("_i") == 0)
         | (F.col("_i") == F.col("_D") - 1)
-        | (F.col("_pos_lo") != F.col("pos"))
-        | (F.col("_neg_lo") != F.col("neg"))
+        | (F.col("prev_pos") != F.col("pos"))
+        | (F.col("prev_neg") != F.col("neg"))
     )
     pts = j.where(keep) if drop_intermediate else j
     curve = pts.select(
@@ -185,8 +183,7 @@ def error_profile(scored: DataFrame, cols: dict[str, str], t: float = 0.5, label
 
 def score_histogram(scored: DataFrame, bins: int = 50, score: str = "score") -> DataFrame:
     """Equal-width histogram of the score over its observed range, empty bins included."""
-    long = scored.select(F.lit(0).alias("_k"), F.col(score).cast("double").alias("value"))
-    return histogram_long(long, ["_k"], "value", bins).drop("_k")
+    return histograms(scored, [score], bins).drop("column_name")
 
 
 def borderline_cases(scored: DataFrame, t: float = 0.5, band: float = 0.02, score: str = "score") -> DataFrame:

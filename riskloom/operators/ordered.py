@@ -46,31 +46,41 @@ def running_sums(
     partition_cols: Sequence[str] = (),
     buckets: int | None = None,
     prefix: str = "cum_",
+    previous: Sequence[str] = (),
 ) -> DataFrame:
     """Adds ``cum_<c>``: inclusive running sum of c in ascending ``order_cols`` within partitions.
 
-    The order should be total (break ties with a key) for row-exact results.
+    For columns in ``previous`` (without NULLs) it also adds ``prev_<c>``: the
+    value in the row before, NULL in the first row. The order should be total
+    (break ties with a key) for row-exact results.
     """
     order_cols = list(order_cols)
     partition_cols = list(partition_cols)
     sum_cols = list(sum_cols)
     base_cols = df.columns
     b = with_buckets(df, order_cols[0], buckets)
-    totals = b.groupBy(*partition_cols, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
-    w_tot = Window.partitionBy(*partition_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    last = [F.max_by(c, F.struct(*order_cols)).alias(f"_l_{c}") for c in previous]
+    totals = b.groupBy(*partition_cols, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols], *last)
+    by_bucket = Window.partitionBy(*partition_cols).orderBy("_bucket")
+    w_tot = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *partition_cols,
         "_bucket",
         *[F.coalesce(F.sum(f"_t_{c}").over(w_tot), F.lit(0)).alias(f"_o_{c}") for c in sum_cols],
+        *[F.lag(f"_l_{c}").over(by_bucket).alias(f"_b_{c}") for c in previous],
     )
-    w_in = Window.partitionBy(*partition_cols, "_bucket").orderBy(*order_cols).rowsBetween(
-        Window.unboundedPreceding, 0
+    in_bucket = Window.partitionBy(*partition_cols, "_bucket").orderBy(*order_cols)
+    w_in = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    inside = b.select(
+        "*",
+        *[F.sum(c).over(w_in).alias(f"_i_{c}") for c in sum_cols],
+        *[F.lag(c).over(in_bucket).alias(f"_p_{c}") for c in previous],
     )
-    inside = b.select("*", *[F.sum(c).over(w_in).alias(f"_i_{c}") for c in sum_cols])
     joined = inside.join(offsets, [*partition_cols, "_bucket"])
     return joined.select(
         *[F.col(c) for c in base_cols],
         *[(F.col(f"_i_{c}") + F.col(f"_o_{c}")).alias(f"{prefix}{c}") for c in sum_cols],
+        *[F.coalesce(f"_p_{c}", f"_b_{c}").alias(f"prev_{c}") for c in previous],
     )
 
 

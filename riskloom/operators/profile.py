@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -155,25 +155,36 @@ def bin_index(value, lo, hi, bins: int):
     return F.least(F.greatest(fixed, F.lit(0)), F.lit(bins - 1))
 
 
-def histograms(df: DataFrame, cols: Sequence[str], bins: int = 40, name_col: str = "column_name") -> DataFrame:
-    """Equal-width histograms per column, empty bins included; constant columns span +-0.5."""
-    long = to_long(df, cols, name_col=name_col)
-    return histogram_long(long, [name_col], "value", bins)
+def _numbered(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Unpivot ``cols`` as doubles into (keys..., place, value), where place is the column's number; NULLs dropped."""
+    values = F.array(*[F.col(c).cast("double") for c in cols])
+    return df.select(*keys, F.posexplode(values).alias("place", "value")).where(F.col("value").isNotNull())
 
 
-def histogram_long(long: DataFrame, keys: Sequence[str], value: str, bins: int) -> DataFrame:
-    keys = list(keys)
-    rng = long.groupBy(*keys).agg(F.min(value).alias("_mn"), F.max(value).alias("_mx")).select(
-        *keys,
-        F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn")).alias("_lo"),
-        F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("_hi"),
-    )
-    binned = long.join(rng, keys).select(*keys, bin_index(F.col(value), F.col("_lo"), F.col("_hi"), bins).alias("bin"))
-    counts = binned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("count"))
-    grid = rng.select(*keys, "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+def _numbers(values: Sequence[float | None]) -> Column:
+    return F.array(*[F.lit(v).cast("double") for v in values])
+
+
+def histograms(df: DataFrame, cols: Sequence[str], bins: int = 40, name_col: str = "column_name") -> DataFrame:
+    """Equal-width histograms per column, empty bins included; constant columns span +-0.5.
+
+    The ranges, two numbers a column, enter the binning as literals, so the rows
+    are read twice and joined with nothing.
+    """
+    long = _numbered(df, cols)
+    ranges = {}
+    for row in long.groupBy("place").agg(F.min("value").alias("low"), F.max("value").alias("high")).collect():
+        spread = 0.5 if row["low"] == row["high"] else 0.0
+        ranges[row["place"]] = (row["low"] - spread, row["high"] + spread)
+    low, high = (_numbers([ranges.get(i, (None, None))[end] for i in range(len(cols))]) for end in (0, 1))
+    at = bin_index(F.col("value"), F.get(low, F.col("place")), F.get(high, F.col("place")), bins)
+    counts = long.select("place", at.alias("bin")).groupBy("place", "bin").agg(F.count(F.lit(1)).alias("count"))
+    known = [(i, cols[i], *ends) for i, ends in ranges.items()]
+    grid = df.sparkSession.createDataFrame(known, f"place int, `{name_col}` string, _lo double, _hi double")
+    grid = grid.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     width = F.col("_hi") - F.col("_lo")
-    return grid.join(counts, [*keys, "bin"], "left").select(
-        *keys,
+    return grid.join(counts, ["place", "bin"], "left").select(
+        name_col,
         F.col("bin").cast("int").alias("bin"),
         (F.col("_lo") + F.col("bin") * width / bins).alias("lower"),
         (F.col("_lo") + (F.col("bin") + 1) * width / bins).alias("upper"),
@@ -182,28 +193,32 @@ def histogram_long(long: DataFrame, keys: Sequence[str], value: str, bins: int)
 
 
 def box_stats(df: DataFrame, cols: Sequence[str], by: str = "TARGET") -> DataFrame:
-    """Quartiles, whiskers (last values within 1.5 IQR) and outlier counts per column and class."""
-    long = to_long(df, cols, keys=[by])
-    keys = ["column_name", by]
-    q = exact_quantiles(long, keys, "value", [0.25, 0.5, 0.75])
-    wide = q.groupBy(*keys).agg(
-        F.first("n").alias("n"),
-        F.max(F.when(F.col("p") == 0.25, F.col("quantile"))).alias("q1"),
-        F.max(F.when(F.col("p") == 0.5, F.col("quantile"))).alias("median"),
-        F.max(F.when(F.col("p") == 0.75, F.col("quantile"))).alias("q3"),
-    ).withColumn("iqr", F.col("q3") - F.col("q1"))
-    v = F.col("value")
-    low_fence = F.col("q1") - 1.5 * F.col("iqr")
-    high_fence = F.col("q3") + 1.5 * F.col("iqr")
-    whisk = long.join(wide, keys).groupBy(*keys).agg(
-        F.min(F.when(v >= low_fence, v)).alias("lower_whisker"),
-        F.max(F.when(v <= high_fence, v)).alias("upper_whisker"),
-    )
-    both = wide.join(whisk, keys)
-    outl = long.join(both.select(*keys, "lower_whisker", "upper_whisker"), keys).groupBy(*keys).agg(
-        F.count_if((v < F.col("lower_whisker")) | (v > F.col("upper_whisker"))).alias("outliers")
+    """Quartiles, whiskers (last values within 1.5 IQR) and outlier counts per column and class.
+
+    The fences, two numbers per column and class, enter as literals: whiskers and
+    outliers come from one aggregation without a join of the rows.
+    """
+    q = exact_quantiles(to_long(df, cols, keys=[by]), ["column_name", by], "value", [0.25, 0.5, 0.75])
+    found: dict[tuple, dict] = {}
+    for row in q.where(F.col(by).isNotNull()).collect():
+        found.setdefault((row[by], row["column_name"]), {"n": row["n"]})[row["p"]] = row["quantile"]
+    classes = sorted({c for c, _ in found})
+    known, fences = [], []
+    for k, (group, name) in enumerate((g, c) for g in classes for c in cols):
+        box = found.get((group, name))
+        if box:
+            iqr = box[0.75] - box[0.25]
+            known.append((k, name, int(group), box["n"], box[0.25], box[0.5], box[0.75], iqr))
+        fences.append((box[0.25] - 1.5 * iqr, box[0.75] + 1.5 * iqr) if box else (None, None))
+    group = F.array_position(F.array(*[F.lit(c) for c in classes]).cast(f"array<{df.schema[by].dataType.simpleString()}>"), F.col(by)) - 1
+    placed = _numbered(df.where(F.col(by).isNotNull()), cols, [by]).select((group * len(cols) + F.col("place")).cast("int").alias("box"), "value")
+    v, low, high = F.col("value"), *(F.get(_numbers([f[end] for f in fences]), F.col("box")) for end in (0, 1))
+    whiskers = placed.groupBy("box").agg(
+        F.min(F.when(v >= low, v)).alias("lower_whisker"),
+        F.max(F.when(v <= high, v)).alias("upper_whisker"),
+        F.count_if((v < low) | (v > high)).alias("outliers"),
     )
-    return both.join(outl, keys).select(
-        "column_name", F.col(by).cast("int").alias(by), F.col("n").cast("long").alias("n"),
-        "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", F.col("outliers").cast("long").alias("outliers"),
+    boxes = df.sparkSession.createDataFrame(
+        known, f"box int, column_name string, `{by}` int, n long, q1 double, median double, q3 double, iqr double"
     )
+    return boxes.join(whiskers, "box").drop("box")
