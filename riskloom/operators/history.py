@@ -29,33 +29,6 @@ def observed_categories(df: DataFrame, col: str) -> list[str]:
     return values
 
 
-def rollup_history(df: DataFrame, key: str, specs: Sequence[tuple[str, str, str]]) -> DataFrame:
-    """Named aggregates per non-NULL key: specs are (output, function, input column).
-
-    Functions: count, sum (0 over no values), mean, min, max, nunique. NULL inputs
-    are skipped.
-    """
-    exprs = [_agg_expr(fn, c).alias(out) for out, fn, c in specs]
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(*exprs)
-
-
-def _agg_expr(fn: str, c: str) -> Column:
-    col = F.col(c)
-    if fn == "count":
-        return F.count(col)
-    if fn == "sum":
-        return F.coalesce(F.sum(col), F.lit(0))
-    if fn == "mean":
-        return F.avg(col)
-    if fn == "min":
-        return F.min(col)
-    if fn == "max":
-        return F.max(col)
-    if fn == "nunique":
-        return F.count_distinct(col)
-    raise ValueError(f"unknown aggregate {fn}")
-
-
 def category_count_exprs(col: str, prefix: str, values: Sequence[str]) -> list[Column]:
     """One zero-filled count column per category value."""
     return [F.count_if(F.col(col) == F.lit(v)).alias(category_column_name(prefix, v)) for v in values]
@@ -146,13 +119,25 @@ def previous_application_features(
     return rolled.select("*", *ratios)
 
 
+def with_delays(inst: DataFrame) -> DataFrame:
+    delay = payment_delay("DAYS_ENTRY_PAYMENT", "DAYS_INSTALMENT")
+    return inst.select(KEY, "SK_ID_PREV", "AMT_PAYMENT", delay.alias("_delay"), late_flag(delay).alias("_late"))
+
+
+# The figures of installment_features and the number of distinct loans, for rollups that grow.
+INSTALLMENT_FIGURES = (
+    ("INST_COUNT", "count", "SK_ID_PREV"),
+    ("LATE_PAYMENT_RATE", "mean", "_late"),
+    ("AVG_PAYMENT_DELAY", "mean", "_delay"),
+    ("MAX_PAYMENT_DELAY", "max", "_delay"),
+    ("TOTAL_PAID", "sum", "AMT_PAYMENT"),
+    ("INST_LOANS", "nunique", "SK_ID_PREV"),
+)
+
+
 def installment_features(inst: DataFrame) -> DataFrame:
     """Repayment behaviour per applicant: count, late share, mean and worst delay, total paid."""
-    delay = payment_delay("DAYS_ENTRY_PAYMENT", "DAYS_INSTALMENT")
-    rows = inst.where(F.col(KEY).isNotNull()).select(
-        KEY, "SK_ID_PREV", "AMT_PAYMENT", delay.alias("_delay"), late_flag(delay).alias("_late")
-    )
-    return rows.groupBy(KEY).agg(
+    return with_delays(inst.where(F.col(KEY).isNotNull())).groupBy(KEY).agg(
         F.count("SK_ID_PREV").alias("INST_COUNT"),
         F.avg("_late").alias("LATE_PAYMENT_RATE"),
         F.avg("_delay").alias("AVG_PAYMENT_DELAY"),

@@ -13,15 +13,18 @@ from riskloom.operators.assemble import (
     payment_features,
 )
 from riskloom.operators.history import (
+    INSTALLMENT_FIGURES,
     bureau_features,
     credit_card_features,
     distinct_loan_counts,
     installment_features,
     pos_cash_features,
     previous_application_features,
+    with_delays,
 )
 from riskloom.functions.columns import payment_delay
 from riskloom.operators.quantiles import approx_quantiles
+from riskloom.operators.rollups import grown_rollup
 from riskloom.plans.inputs import KEY, LABEL, feature_matrix, history_blocks, table
 from riskloom.sources.store import publish_table
 from riskloom.sources.tables import HISTORY_TABLES
@@ -191,6 +194,18 @@ def credit_card_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return credit_card_features(table(spark, base_dir, "credit_card_balance"))
 
 
+UPDATED_INSTALLMENTS_SQL = f"""
+SELECT i.*, l.INST_LOANS FROM ({INSTALLMENT_FEATURES_SQL}) i
+JOIN (SELECT SK_ID_CURR, count(DISTINCT SK_ID_PREV)::BIGINT AS INST_LOANS FROM installments_payments GROUP BY SK_ID_CURR) l USING (SK_ID_CURR)
+"""
+
+
+def updated_installment_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repayment behaviour and distinct loans per applicant, reading only files added since the last run."""
+    path = f"{base_dir.rstrip('/')}/installments_payments.parquet"
+    return grown_rollup(spark, path, "installment_parts", KEY, INSTALLMENT_FIGURES, with_delays)
+
+
 PAYMENT_BALANCE_FEATURES_SQL = (
     "SELECT i.*, p.* EXCLUDE (SK_ID_CURR), c.* EXCLUDE (SK_ID_CURR) FROM ("
     + INSTALLMENT_FEATURES_SQL

@@ -49,6 +49,17 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def data_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """Every data file of a table with its size and time of change."""
+    fs, p = _fs(spark, path)
+    found, entries = {}, fs.listFiles(p, True)
+    while entries.hasNext():
+        entry = entries.next()
+        if not entry.getPath().getName().startswith(("_", ".")):
+            found[str(entry.getPath())] = f"{entry.getLen()}-{entry.getModificationTime()}"
+    return found
+
+
 def write_marker(spark: SparkSession, folder: str, text: str = "") -> None:
     jvm = spark.sparkContext._jvm
     fs, p = _fs(spark, folder)

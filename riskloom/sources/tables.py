@@ -91,6 +91,11 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return read_csv(spark, path, schema)[0]
 
 
+def read_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read some of the Parquet files of a table."""
+    return _nan_to_null(spark.read.parquet(*paths))
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> tuple[DataFrame, DataFrame]:
     """The typed records of headed CSV files, and the text (``record``) of the broken ones.
 

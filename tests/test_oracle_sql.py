@@ -29,6 +29,7 @@ CASES = {
     "describe_numeric": (eda.describe_applications, eda.DESCRIBE_NUMERIC_SQL),
     "missing_overview": (eda.missing_overview_report, eda.MISSING_OVERVIEW_SQL),
     "table_profile": (eda.table_profiles, eda.TABLE_PROFILE_SQL),
+    "updated_installment_features": (features.updated_installment_features, features.UPDATED_INSTALLMENTS_SQL),
     "box_stats_by_target": (eda.box_stats_by_target, eda.BOX_STATS_BY_TARGET_SQL),
     "sparse_column_report": (eda.sparse_column_report, eda.SPARSE_COLUMN_REPORT_SQL),
     "constant_columns": (eda.constant_matrix_columns, eda.CONSTANT_COLUMNS_SQL),
