@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from riskloom.operators import boosting
+from riskloom.operators.evaluate import roc_auc
 from riskloom.operators.train import BoostedPreset
 
 PRESET = BoostedPreset("test", leaves=20, max_depth=5, max_rounds=3)
@@ -53,6 +56,26 @@ def test_spark_model_gives_the_running_margins(spark):
     assert got == pytest.approx(want)
 
 
+@pytest.mark.parametrize("parts", [1, 5])
+def test_aucs_of_all_rounds_take_few_jobs(spark, parts):
+    _, binning, state = _state(spark, parts)
+    _, after = boosting.grow_trees(state, binning, PRESET, range(1, 4), 5)
+    want = roc_auc(boosting.judged_margins(after), "label", "margin", by=["round"]).orderBy("round").collect()
+    spark.sparkContext.setJobGroup(f"aucs-{parts}", "aucs")
+    got = boosting.judged_aucs(after)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(f"aucs-{parts}")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert got == [r["auc"] for r in want] and len(got) == 3 and None not in got
+    assert len(jobs) <= 2
+
+
+def test_auc_of_one_class_is_missing(spark):
+    _, binning, state = _state(spark, 2)
+    one_class = state.map(lambda b: replace(b, label=b.label * 0))
+    _, after = boosting.grow_trees(one_class, binning, PRESET, range(1, 2), 5)
+    assert boosting.judged_aucs(after) == [None]
+
+
 def test_ten_rounds_on_few_rows_take_few_jobs(spark):
     _, binning, state = _state(spark, 1)
     spark.sparkContext.setJobGroup("ten-rounds", "ten rounds")
