@@ -83,3 +83,31 @@ def test_ten_rounds_on_few_rows_take_few_jobs(spark):
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("ten-rounds")
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert len(trees) == 10 and len(jobs) <= 3
+
+
+def _block_of_many_features(rows, most=64):
+    rng = np.random.default_rng(5)
+    sizes = [2, 2, 3, 40, 64, most, 5, 2]
+    bins = np.stack([rng.integers(0, n, rows) for n in sizes]).astype(np.min_scalar_type(most))
+    label = (rng.random(rows) < 0.1).astype(float)
+    return boosting.Block(np.arange(rows, dtype=np.uint64), label, np.ones(rows), np.zeros(rows, bool), bins, np.full(rows, -1.0)), sizes
+
+
+@pytest.mark.parametrize(("weight", "most"), [(1.0, 64), (2.0**20, 64), (1.0, 70_000)])
+def test_features_counted_together_keep_their_own_sums(weight, most):
+    block, sizes = _block_of_many_features(20_000, most)
+    sample = boosting.sample_of(replace(block, weight=block.weight * weight), PRESET, 0)
+    root = boosting.Leaf(0, 0.0, 0.0)
+    assert len(boosting._counted_together(np.arange(8), sizes, boosting.JOINT_CELLS)) < 8
+    got = boosting.histograms(sample, root, 1, np.arange(8), sizes)[:, 0]
+    want = [[np.bincount(block.bins[f][sample.rows], w, n) for f, n in enumerate(sizes)]
+            for w in (np.ones(len(sample.rows)), sample.weight[sample.rows], sample.total[sample.rows])]
+    assert np.array_equal(got, [np.concatenate(sums) for sums in want])
+
+
+def test_rows_of_a_small_node_lie_feature_by_feature():
+    block, _ = _block_of_many_features(1000)
+    sample = boosting.sample_of(block, PRESET, 0)
+    (number, (bins, weight, total)), = boosting.rows_by_node(sample, boosting.Leaf(3, 0.0, 0.0))
+    assert number == 3 and len(weight) == len(total) == len(sample.rows)
+    assert bins.flags.c_contiguous and np.array_equal(bins, block.bins[:, sample.rows])
