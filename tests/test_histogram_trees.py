@@ -93,9 +93,9 @@ def _block_of_many_features(rows, most=64):
     return boosting.Block(np.arange(rows, dtype=np.uint64), label, np.ones(rows), np.zeros(rows, bool), bins, np.full(rows, -1.0)), sizes
 
 
-@pytest.mark.parametrize(("weight", "most"), [(1.0, 64), (2.0**20, 64), (1.0, 70_000)])
-def test_features_counted_together_keep_their_own_sums(weight, most):
-    block, sizes = _block_of_many_features(20_000, most)
+@pytest.mark.parametrize(("rows", "weight", "most"), [(20_000, 1.0, 64), (20_000, 2.0**20, 64), (20_000, 1.0, 70_000), (900, 1.0, 64)])
+def test_features_counted_together_keep_their_own_sums(rows, weight, most):
+    block, sizes = _block_of_many_features(rows, most)
     sample = boosting.sample_of(replace(block, weight=block.weight * weight), PRESET, 0)
     root = boosting.Leaf(0, 0.0, 0.0)
     assert len(boosting._counted_together(np.arange(8), sizes, boosting.JOINT_CELLS)) < 8
