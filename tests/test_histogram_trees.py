@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
@@ -44,6 +45,26 @@ def test_trees_do_not_depend_on_the_layout(spark, monkeypatch):
     assert [_shape(t) for t in grown[1]] == [_shape(t) for t in grown[5]]
 
 
+@pytest.mark.parametrize("parts", [1, 5])
+def test_rounds_go_on_from_stored_rows(spark, monkeypatch, parts):
+    monkeypatch.setattr(boosting, "SMALL_NODE", 700)
+    _, binning, state = _state(spark, parts)
+    at_once, _ = boosting.grow_trees(state, binning, PRESET, range(1, 5), 5)
+    _, binning, state = _state(spark, parts)
+    first, state = boosting.grow_trees(state, binning, PRESET, range(1, 3), 5)
+    second, state = boosting.grow_trees(state, binning, PRESET, range(3, 5), 5)
+    assert [_shape(t) for t in first + second] == [_shape(t) for t in at_once]
+    assert len(boosting.judged_aucs(state)) == 2
+
+
+def test_rows_are_not_stored_anew_for_every_tree(spark, monkeypatch):
+    _, binning, state = _state(spark, 5)
+    stored, persist = [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda rdd, *level: stored.append(rdd) or persist(rdd, *level))
+    boosting.grow_trees(state, binning, PRESET, range(1, 5), 5)
+    assert len(stored) <= 2
+
+
 def test_spark_model_gives_the_running_margins(spark):
     frame, binning, state = _state(spark, 2)
     trees, after = boosting.grow_trees(state, binning, PRESET, range(1, 4), 5)
