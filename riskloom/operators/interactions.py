@@ -17,33 +17,30 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from riskloom.operators.shapley import satisfied
+from riskloom.operators.shapley import patterns_of
 
 INTERACTION_SCHEMA = "a int, b int, total double"
-BATCH_ROWS = 256
+BATCH_ROWS = 1024
 
 
 def interactions(prepared: list[dict], x: np.ndarray, num_features: int) -> np.ndarray:
     """Rows x features x features: the interaction of each pair, at its lower feature number first."""
-    out = np.zeros((len(x), num_features * num_features))
+    out = np.zeros((num_features, num_features, len(x)))
     for pt in prepared:
-        feat, z, valid = pt["feat"], pt["z"], pt["feat"] >= 0
-        depth = feat.shape[1]
-        if depth < 2:
-            continue
-        points, weights = np.polynomial.legendre.leggauss(depth // 2 + 1)
-        points, weights = (points + 1) / 2, weights / 2
-        o = np.where(valid, satisfied(pt, x), 1.0)
-        lift = np.where(valid, o - z, 0.0)
-        mixed = np.where(valid, z, 1.0)[..., None] * (1 - points) + o[..., None] * points
-        for a, b in combinations(range(depth), 2):
-            others = [s for s in range(depth) if s not in (a, b)]
-            both = pt["v"] * lift[:, :, a] * lift[:, :, b] * (mixed[:, :, others].prod(axis=2) @ weights)
-            leaves = np.flatnonzero(valid[:, a] & valid[:, b])
-            low, high = np.minimum(feat[leaves, a], feat[leaves, b]), np.maximum(feat[leaves, a], feat[leaves, b])
-            pairs, places = np.unique(low * num_features + high, return_inverse=True)
-            out[:, pairs] += both[:, leaves] @ np.eye(len(pairs))[places]
-    return out.reshape(len(x), num_features, num_features)
+        for leaves, o, places in patterns_of(pt, x):
+            depth = o.shape[2]
+            feat, z = pt["feat"][leaves], pt["z"][leaves, :depth]
+            points, weights = np.polynomial.legendre.leggauss(depth // 2 + 1)
+            points, weights = (points + 1) / 2, weights / 2
+            lift = o - z
+            mixed = z[..., None] * (1 - points) + o[..., None] * points
+            for a, b in combinations(range(depth), 2):
+                others = [s for s in range(depth) if s not in (a, b)]
+                both = (pt["v"][leaves] * lift[:, :, a] * lift[:, :, b] * (mixed[:, :, others].prod(axis=2) @ weights)).T
+                for i, place in enumerate(places):
+                    low, high = sorted((feat[i, a], feat[i, b]))
+                    out[low, high] += both[i][place]
+    return out.transpose(2, 0, 1)
 
 
 def interaction_mapper(prepared: list[dict], num_features: int):
